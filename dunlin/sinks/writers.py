@@ -50,3 +50,9 @@ def compact_datasets(spark: SparkSession, dfs: Sequence[DataFrame], path: str, n
         merged = merged.unionByName(df)
     merged.repartition(num_files).write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return it read back: computed once, lineage cut."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
