@@ -34,7 +34,13 @@ def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame |
     versions = _versions(spark, path)
     if not versions:
         return None
-    return spark.read.schema(schema).parquet(_version_path(path, versions[-1]))
+    return _read(spark, _version_path(path, versions[-1]), schema)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a version with ``schema``, columns in schema order (partition columns included)."""
+    names = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(path).select(*names)
 
 
 def upsert_table(
@@ -66,4 +72,4 @@ def upsert_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    return _read(spark, target, schema)
