@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.ranking import top_k
@@ -76,11 +76,15 @@ class HopSearch:
     """Breadth-first search over a fixed edge set.
 
     Edges are deduplicated, self-loops dropped, hash-partitioned by source and persisted once, so
-    every hop joins a (checkpointed) frontier against them without shuffling the edges again.
+    every hop joins the frontier against them without shuffling the edges again. Each level is
+    written as Parquet under ``folder`` (``hops=<n>``) before the next is computed: that cuts the
+    lineage, gives adaptive execution exact sizes for the next join, and the folder read as a
+    whole is the visited set (and the final distances) in one scan.
     """
 
-    def __init__(self, spark: SparkSession, edges: DataFrame):
+    def __init__(self, spark: SparkSession, edges: DataFrame, folder: str):
         self.spark = spark
+        self.folder = folder
         self.edges = (
             edges.where(F.col("src") != F.col("dst"))
             .select("src", "dst")
@@ -88,12 +92,14 @@ class HopSearch:
             .repartition("src")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        self._runs = 0
 
     def close(self) -> None:
         self.edges.unpersist()
 
     def _vertices(self, ids: Iterable[int]) -> DataFrame:
-        return self.spark.createDataFrame([(int(v),) for v in ids], "vertex long")
+        ids = [int(v) for v in ids]
+        return self.spark.range(1).select(F.explode(F.array(*[F.lit(v).cast("long") for v in ids])).alias("vertex"))
 
     def step(self, frontier: DataFrame) -> DataFrame:
         """Distinct vertices one edge away from ``frontier``."""
@@ -103,26 +109,36 @@ class HopSearch:
             .distinct()
         )
 
+    def _write(self, df: DataFrame, path: str, target: int | None = None) -> tuple[DataFrame, int, bool]:
+        """Write a level; return it read back, its size and whether it holds ``target``.
+
+        Size and target test are observed while the level is written, so they cost no extra job.
+        """
+        seen = Observation()
+        is_target = F.col("vertex") == (target if target is not None else F.lit(None))
+        metrics = [F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(is_target, F.lit(False))).alias("hits")]
+        df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+        found = seen.get
+        return self.spark.read.schema("vertex long").parquet(path), found["rows"], found["hits"] > 0
+
     def levels(self, sources: DataFrame, start: int = 0, target: int | None = None, max_hops: int | None = None):
-        """Yield ``(hops, frontier)`` for each BFS level from ``sources`` (level ``start``).
+        """Yield ``(hops, frontier, has_target)`` for each BFS level from ``sources`` (level ``start``).
 
         Each frontier holds vertices first reached at that level. Stops when a level is empty,
         when ``target`` is reached, or after ``max_hops`` further hops.
         """
-        frontier = sources.distinct().checkpoint()
-        visited = frontier
+        self._runs += 1
+        root = f"{self.folder}/search-{self._runs}"
         hops = start
-        while True:
-            yield hops, frontier
-            if target is not None and not frontier.where(F.col("vertex") == target).isEmpty():
-                return
-            if max_hops is not None and hops - start >= max_hops:
-                return
-            frontier = self.step(frontier).join(visited, "vertex", "left_anti").checkpoint()
-            if frontier.isEmpty():
+        frontier, size, hit = self._write(sources.distinct(), f"{root}/hops={hops}", target)
+        while size:
+            yield hops, frontier, hit
+            if hit or (max_hops is not None and hops - start >= max_hops):
                 return
-            visited = visited.unionByName(frontier).checkpoint()
+            visited = self.spark.read.schema("vertex long").parquet(root)
+            step = self.step(frontier).join(visited, "vertex", "left_anti")
             hops += 1
+            frontier, size, hit = self._write(step, f"{root}/hops={hops}", target)
 
     def distance(self, source: int, target: int, min_hops: int = 0, max_hops: int | None = None) -> int | None:
         """Fewest hops of a walk from ``source`` to ``target`` with at least ``min_hops`` edges.
@@ -132,19 +148,18 @@ class HopSearch:
         from every vertex reached, which is the shortest such walk. ``None`` if none exists.
         """
         frontier = self._vertices([source])
-        for _ in range(min_hops):
-            frontier = self.step(frontier).checkpoint()
-            if frontier.isEmpty():
+        for i in range(min_hops):
+            frontier, size, _ = self._write(self.step(frontier), f"{self.folder}/walk-{self._runs}-{i + 1}")
+            if not size:
                 return None
-        for hops, level in self.levels(frontier, start=min_hops, target=target, max_hops=max_hops):
-            if not level.where(F.col("vertex") == target).isEmpty():
+        for hops, _, hit in self.levels(frontier, start=min_hops, target=target, max_hops=max_hops):
+            if hit:
                 return hops
         return None
 
     def distances_from(self, source: int, max_hops: int | None = None) -> DataFrame:
         """``vertex, hops`` for every vertex reachable from ``source``, itself included at 0."""
-        parts = [level.withColumn("hops", F.lit(h)) for h, level in self.levels(self._vertices([source]), max_hops=max_hops)]
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result.select("vertex", F.col("hops").cast("int").alias("hops"))
+        for _ in self.levels(self._vertices([source]), max_hops=max_hops):
+            pass
+        root = f"{self.folder}/search-{self._runs}"
+        return self.spark.read.schema("vertex long, hops int").parquet(root)

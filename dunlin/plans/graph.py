@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import graph as ops
-from dunlin.session import checkpoint_root, workspace
-from dunlin.sinks.writers import materialize
+from dunlin.session import workspace
 from dunlin.sources.tables import read_table
 
 SOURCE = 12
@@ -20,11 +19,10 @@ def _edges(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def shortest_path_length(spark: SparkSession, edges: DataFrame, source: int, target: int, min_hops: int = 0) -> DataFrame:
     """One row ``src, dst, hops``: the search's answer, NULL when no qualifying walk exists."""
-    checkpoint_root(spark)
     if source == target and min_hops == 0:
         hops = 0
     else:
-        search = ops.HopSearch(spark, edges)
+        search = ops.HopSearch(spark, edges, workspace(spark, "hop_search"))
         try:
             hops = search.distance(source, target, min_hops=min_hops)
         finally:
@@ -45,11 +43,10 @@ def hop_distance_min_two(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hop_distances_from_source(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distances of every vertex reachable from the source, written once and read back."""
-    checkpoint_root(spark)
-    search = ops.HopSearch(spark, _edges(spark, table_dir))
+    """Distances of every vertex reachable from the source; the levels are the result table."""
+    search = ops.HopSearch(spark, _edges(spark, table_dir), workspace(spark, "hop_distances"))
     try:
-        return materialize(spark, search.distances_from(SOURCE), workspace(spark, "hop_distances"))
+        return search.distances_from(SOURCE)
     finally:
         search.close()
 

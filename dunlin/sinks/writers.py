@@ -17,13 +17,14 @@ def register_table(df: DataFrame, name: str) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], spread: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet partitioned by ``by``, replacing only the partitions present in ``df``.
 
-    Rows are range-partitioned on ``by`` plus ``spread`` before the write, so a large partition
-    value is split over several tasks (and files) instead of landing in one, and each task writes
-    to few partition folders. Other partitions already at ``path`` are left untouched.
+    The ``rebalance`` hint shuffles rows by ``by`` and lets adaptive execution split a large
+    partition value over several tasks and merge small ones, so files come out near the advisory
+    partition size with no extra sampling pass over the input. Rows are sorted by ``by`` and
+    ``spread`` within each file. Other partitions already at ``path`` are left untouched.
     """
     keys = [*by, *spread]
     (
-        df.repartitionByRange(*keys)
+        df.hint("rebalance", *by)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -31,11 +31,24 @@ def table_path(table_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``table_dir`` with its declared schema."""
+    """Read raw table ``name`` from ``table_dir`` with its declared schema.
+
+    A table stored as fewer splits than the cluster has cores (one small file, one row group) is
+    spread round-robin over all cores, because every job parses its raw rows (regular expressions,
+    XML) before anything else. A large table already scans as many splits and is left as it is.
+    """
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(table_dir, name))
+    return spread_over_cores(reader.parquet(table_path(table_dir, name)))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin over all cores if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
