@@ -28,6 +28,7 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
     def group(i: int):
         return F.when(matched, F.get(groups, i))
 
+    # A plain projection: reports that use one or two columns only evaluate what they need.
     return raw.select(
         group(0).alias("ip"),
         group(2).alias("request"),
