@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.functions.fence import select_once
 from dunlin.operators.ranking import top_k, top_k_per_group
 
 # A log line: IP, exactly three tabs, then date, request, page size, status and agent separated by
@@ -19,17 +20,19 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed log rows, one per input line; a line that does not match the format is all NULL.
 
     The pattern is applied once to rewrite a matching line into its six groups joined by tabs
-    (no group can hold whitespace), then split; integers that do not parse are NULL.
+    (no group can hold whitespace), then split; integers that do not parse are NULL. The match
+    test and the split are computed once per line (behind a generator, since expressions used
+    only inside ``when`` branches are not shared), then each column is cut from them.
     """
     line = F.col(line_col)
     groups = F.split(F.regexp_replace(line, "(?s)" + LOG_LINE_PATTERN, "$1\t$2\t$3\t$4\t$5\t$6"), "\t", -1)
     matched = line.rlike(LOG_LINE_PATTERN)
+    staged = select_once(raw, matched.alias("matched"), groups.alias("groups"))
 
     def group(i: int):
-        return F.when(matched, F.get(groups, i))
+        return F.when(F.col("matched"), F.get(F.col("groups"), i))
 
-    # A plain projection: reports that use one or two columns only evaluate what they need.
-    return raw.select(
+    return staged.select(
         group(0).alias("ip"),
         group(2).alias("request"),
         group(3).try_cast("int").alias("page_size"),
