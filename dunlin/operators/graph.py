@@ -72,6 +72,28 @@ def mutual_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def reciprocal_follows(edges: DataFrame) -> DataFrame:
+    """Per user who follows someone: accounts followed, how many follow back, and the ratio.
+
+    Mutual pairs come from grouping each distinct pair under its unordered key (no self-join);
+    both ends of a mutual pair then count it once.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    following = pairs.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("following"))
+    mutual = mutual_pairs(edges)
+    ends = mutual.select(F.col("a").alias("vertex")).unionByName(mutual.select(F.col("b").alias("vertex")))
+    followed_back = ends.groupBy("vertex").agg(F.count(F.lit(1)).alias("followed_back"))
+    return (
+        following.join(followed_back, "vertex", "left")
+        .select(
+            "vertex",
+            "following",
+            F.coalesce(F.col("followed_back"), F.lit(0)).cast("long").alias("followed_back"),
+        )
+        .withColumn("ratio", F.col("followed_back") / F.col("following"))
+    )
+
+
 class HopSearch:
     """Breadth-first search over a fixed edge set.
 

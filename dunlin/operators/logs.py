@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dunlin.functions.fence import select_once
@@ -197,3 +197,18 @@ def conflicting_profiles(users: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"))
         .where(F.col("rows") > 1)
     )
+
+
+def daily_agent_share(logs: DataFrame) -> DataFrame:
+    """Requests per day and user-agent token, with the token's share of the day's requests.
+
+    Counts are reduced per (day, agent) first; the day totals are then a window over those
+    already small rows, so no day's raw requests are gathered in one place.
+    """
+    counts = (
+        logs.where(F.col("date").isNotNull() & F.col("user_agent").isNotNull())
+        .groupBy("date", "user_agent")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    day = Window.partitionBy("date")
+    return counts.withColumn("share", F.col("cnt") / F.sum("cnt").over(day))

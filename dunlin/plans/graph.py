@@ -84,3 +84,16 @@ MUTUAL_FOLLOW_PAIRS_SQL = f"""
 WITH e AS ({_EDGES})
 SELECT DISTINCT x.src AS a, x.dst AS b FROM e x JOIN e y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst
 """
+
+
+def reciprocal_follow_ratio(spark: SparkSession, table_dir: str) -> DataFrame:
+    return ops.reciprocal_follows(_edges(spark, table_dir))
+
+
+RECIPROCAL_FOLLOW_RATIO_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({_EDGES}) WHERE src <> dst)
+SELECT x.src AS vertex, count(*) AS following,
+       CAST(count(y.src) AS BIGINT) AS followed_back, count(y.src) / count(*) AS ratio
+FROM e x LEFT JOIN e y ON y.src = x.dst AND y.dst = x.src
+GROUP BY x.src
+"""

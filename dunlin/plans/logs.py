@@ -209,3 +209,13 @@ SELECT ip, count(*) AS rows,
                        coalesce(age, -1), age IS NULL)) AS variants
 FROM user_profiles GROUP BY ip HAVING count(*) > 1
 """
+
+
+def daily_agent_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    return ops.daily_agent_share(parsed_logs(spark, table_dir))
+
+
+DAILY_AGENT_SHARE_SQL = f"""
+SELECT date, user_agent, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
+FROM ({PARSED_LOGS_SQL}) WHERE date IS NOT NULL AND user_agent IS NOT NULL GROUP BY date, user_agent
+"""

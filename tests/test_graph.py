@@ -50,6 +50,10 @@ def test_hand_degrees(hand):
     got = {r.vertex: (r.in_edges, r.out_edges, r.followers) for r in ops.follower_degrees(hand).collect()}
     assert got == {1: (2, 3, 1), 2: (2, 1, 1), 3: (1, 2, 1), 4: (1, 0, 1), 5: (0, 1, 0), 6: (1, 0, 1)}
     assert [tuple(r) for r in ops.mutual_pairs(hand).collect()] == []
+    both_ways = hand.unionByName(hand.sparkSession.createDataFrame([(2, 1)], "src long, dst long"))
+    assert [tuple(r) for r in ops.mutual_pairs(both_ways).collect()] == [(1, 2)]
+    ratios = {r.vertex: (r.following, r.followed_back) for r in ops.reciprocal_follows(both_ways).collect()}
+    assert ratios == {1: (1, 1), 2: (2, 1), 3: (2, 0), 5: (1, 0)}
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
@@ -73,6 +77,7 @@ def test_search_against_python_bfs(spark, data_root, which):
         (jobs.follower_degrees, jobs.FOLLOWER_DEGREES_SQL),
         (jobs.top_followed_vertices, jobs.TOP_FOLLOWED_VERTICES_SQL),
         (jobs.mutual_follow_pairs, jobs.MUTUAL_FOLLOW_PAIRS_SQL),
+        (jobs.reciprocal_follow_ratio, jobs.RECIPROCAL_FOLLOW_RATIO_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

@@ -65,6 +65,7 @@ def test_busiest_days_and_browsers(spark, raw):
         (jobs.error_rate_by_day, jobs.ERROR_RATE_BY_DAY_SQL),
         (jobs.conflicting_profiles, jobs.CONFLICTING_PROFILES_SQL),
         (jobs.load_logs_by_day, jobs.LOGS_BY_DAY_SQL),
+        (jobs.daily_agent_share, jobs.DAILY_AGENT_SHARE_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
