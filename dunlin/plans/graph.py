@@ -17,14 +17,17 @@ def _edges(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.follow_edges(read_table(spark, table_dir, "follow_edges"))
 
 
-def shortest_path_length(spark: SparkSession, edges: DataFrame, source: int, target: int, min_hops: int = 0) -> DataFrame:
-    """One row ``src, dst, hops``: the search's answer, NULL when no qualifying walk exists."""
+def shortest_path_length(
+    spark: SparkSession, edges: DataFrame, source: int, target: int, min_hops: int = 0, max_hops: int | None = None
+) -> DataFrame:
+    """One row ``src, dst, hops``: the search's answer, NULL when no qualifying walk exists
+    (or none within ``max_hops`` hops of breadth-first search, when given)."""
     if source == target and min_hops == 0:
         hops = 0
     else:
         search = ops.HopSearch(spark, edges, workspace(spark, "hop_search"))
         try:
-            hops = search.distance(source, target, min_hops=min_hops)
+            hops = search.distance(source, target, min_hops=min_hops, max_hops=max_hops)
         finally:
             search.close()
     return spark.range(1).select(
