@@ -107,11 +107,13 @@ class HopSearch:
     def __init__(self, spark: SparkSession, edges: DataFrame, folder: str):
         self.spark = spark
         self.folder = folder
+        # One shuffle: hash partitioning by source already groups equal (src, dst) pairs, so the
+        # distinct runs without another exchange and the result stays partitioned by source.
         self.edges = (
             edges.where(F.col("src") != F.col("dst"))
             .select("src", "dst")
-            .distinct()
             .repartition("src")
+            .distinct()
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self._runs = 0

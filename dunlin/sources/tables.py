@@ -30,17 +30,22 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows are raw text that every job parses first (regular expressions, XML, URLs).
+TEXT_TABLES = {"access_log", "post_rows", "articles", "view_messages"}
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``table_dir`` with its declared schema.
 
-    A table stored as fewer splits than the cluster has cores (one small file, one row group) is
-    spread round-robin over all cores, because every job parses its raw rows (regular expressions,
-    XML) before anything else. A large table already scans as many splits and is left as it is.
+    A raw-text table stored as fewer splits than the cluster has cores (one small file, one row
+    group) is spread round-robin over all cores, because parsing its rows dominates the job. A
+    large table already scans as many splits and is left as it is, as are typed tables.
     """
     reader = spark.read
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
-    return spread_over_cores(reader.parquet(table_path(table_dir, name)))
+    df = reader.parquet(table_path(table_dir, name))
+    return spread_over_cores(df) if name in TEXT_TABLES else df
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
