@@ -16,29 +16,71 @@ LOG_COLUMNS = ["ip", "request", "page_size", "http_status", "user_agent", "date"
 LOGS_SCHEMA = "ip string, request string, page_size int, http_status int, user_agent string, date string"
 
 
+def _split_lines(raw: DataFrame, line_col: str) -> DataFrame:
+    """``matched, groups`` per line: the match test and the six groups, computed once per line
+    (behind a generator, since expressions used only inside ``when`` branches are not shared)."""
+    line = F.col(line_col)
+    groups = F.split(F.regexp_replace(line, "(?s)" + LOG_LINE_PATTERN, "$1\t$2\t$3\t$4\t$5\t$6"), "\t", -1)
+    return select_once(raw, line.rlike(LOG_LINE_PATTERN).alias("matched"), groups.alias("groups"))
+
+
+def _group(i: int):
+    return F.when(F.col("matched"), F.get(F.col("groups"), i))
+
+
 def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed log rows, one per input line; a line that does not match the format is all NULL.
 
     The pattern is applied once to rewrite a matching line into its six groups joined by tabs
-    (no group can hold whitespace), then split; integers that do not parse are NULL. The match
-    test and the split are computed once per line (behind a generator, since expressions used
-    only inside ``when`` branches are not shared), then each column is cut from them.
+    (no group can hold whitespace), then split; integers that do not parse are NULL.
     """
-    line = F.col(line_col)
-    groups = F.split(F.regexp_replace(line, "(?s)" + LOG_LINE_PATTERN, "$1\t$2\t$3\t$4\t$5\t$6"), "\t", -1)
-    matched = line.rlike(LOG_LINE_PATTERN)
-    staged = select_once(raw, matched.alias("matched"), groups.alias("groups"))
-
-    def group(i: int):
-        return F.when(F.col("matched"), F.get(F.col("groups"), i))
-
-    return staged.select(
-        group(0).alias("ip"),
-        group(2).alias("request"),
-        group(3).try_cast("int").alias("page_size"),
-        group(4).try_cast("int").alias("http_status"),
-        group(5).alias("user_agent"),
-        F.substring(group(1), 1, 8).alias("date"),
+    return _split_lines(raw, line_col).select(
+        _group(0).alias("ip"),
+        _group(2).alias("request"),
+        _group(3).try_cast("int").alias("page_size"),
+        _group(4).try_cast("int").alias("http_status"),
+        _group(5).alias("user_agent"),
+        F.substring(_group(1), 1, 8).alias("date"),
+    )
+
+
+def request_times(raw: DataFrame, line_col: str = "line") -> DataFrame:
+    """``ip, ts`` of every matched line whose raw date is a valid ``yyyyMMddHHmmss`` time."""
+    ts = F.try_to_timestamp(_group(1), F.lit("yyyyMMddHHmmss"))
+    return (
+        _split_lines(raw, line_col)
+        .select(_group(0).alias("ip"), ts.alias("ts"))
+        .where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    )
+
+
+def sessions_per_day(times: DataFrame, gap_seconds: int = 1800, bucket: str = "hour") -> DataFrame:
+    """Visits split into sessions per IP by gaps longer than ``gap_seconds``; per day of the
+    session's first request: ``sessions`` and ``visitors`` (distinct IPs starting one).
+
+    Requests are ordered within (IP, time bucket) only, so a busy IP is spread over one task per
+    bucket. Sessions are then stitched across buckets from each bucket's first and last request:
+    a bucket opens a session when its first request comes more than the gap after the previous
+    active bucket's last one. That step orders one row per active bucket and IP.
+    """
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    t = times.select("ip", "ts", F.date_trunc(bucket, "ts").alias("bucket"))
+    in_bucket = Window.partitionBy("ip", "bucket").orderBy("ts")
+    inner_starts = (
+        t.withColumn("prev", F.lag("ts").over(in_bucket))
+        .where(F.col("prev").isNotNull() & (F.col("ts") > F.col("prev") + gap))
+        .select("ip", F.col("ts").alias("start"))
+    )
+
+    edges = t.groupBy("ip", "bucket").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    edge_starts = (
+        edges.withColumn("prev_last", F.lag("last").over(Window.partitionBy("ip").orderBy("bucket")))
+        .where(F.col("prev_last").isNull() | (F.col("first") > F.col("prev_last") + gap))
+        .select("ip", F.col("first").alias("start"))
+    )
+    starts = inner_starts.unionByName(edge_starts)
+    return starts.groupBy(F.date_format("start", "yyyyMMdd").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("ip").alias("visitors")
     )
 
 

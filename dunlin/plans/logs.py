@@ -219,3 +219,8 @@ DAILY_AGENT_SHARE_SQL = f"""
 SELECT date, user_agent, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
 FROM ({PARSED_LOGS_SQL}) WHERE date IS NOT NULL AND user_agent IS NOT NULL GROUP BY date, user_agent
 """
+
+
+def visit_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sessions (30-minute inactivity gap per IP) and the IPs starting them, per day."""
+    return ops.sessions_per_day(ops.request_times(read_table(spark, table_dir, "access_log")), gap_seconds=1800)

@@ -101,3 +101,42 @@ def test_day_partitions_overwrite_only_present_days(spark, raw, tmp_path):
     assert sorted(map(tuple, jobs.read_logs_table(spark, path).collect()), key=str) == before
     plan = table.where("date = '20140101'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def python_sessions(times, gap):
+    by_ip = {}
+    for ip, ts in times:
+        by_ip.setdefault(ip, []).append(ts)
+    sessions, visitors = {}, {}
+    for ip, stamps in by_ip.items():
+        stamps.sort()
+        last = None
+        for ts in stamps:
+            if last is None or (ts - last).total_seconds() > gap:
+                day = ts.strftime("%Y%m%d")
+                sessions[day] = sessions.get(day, 0) + 1
+                visitors.setdefault(day, set()).add(ip)
+            last = ts
+    return {d: (n, len(visitors[d])) for d, n in sessions.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_sessions_against_python(spark, data_root, which):
+    table_dir = f"{data_root}/{which}"
+    times = [(r.ip, r.ts) for r in ops.request_times(spark.read.parquet(f"{table_dir}/access_log.parquet")).collect()]
+    want = python_sessions(times, 1800)
+    got = {r.date: (r.sessions, r.visitors) for r in jobs.visit_sessions(spark, table_dir).collect()}
+    assert got == want
+    # finer buckets stitch to the same sessions
+    fine = ops.sessions_per_day(ops.request_times(spark.read.parquet(f"{table_dir}/access_log.parquet")), bucket="minute")
+    assert {r.date: (r.sessions, r.visitors) for r in fine.collect()} == want
+
+
+def test_sessions_hand_case(spark):
+    import datetime as dt
+
+    base = dt.datetime(2014, 1, 1, 23, 50)
+    minutes = [0, 20, 45, 90, 100]  # gaps of 20, 25, 45, 10 minutes: sessions start at 0 and 90
+    times = spark.createDataFrame([("a", base + dt.timedelta(minutes=m)) for m in minutes] + [("b", base)], "ip string, ts timestamp")
+    got = {r.date: (r.sessions, r.visitors) for r in ops.sessions_per_day(times).collect()}
+    assert got == {"20140101": (2, 2), "20140102": (1, 1)}
