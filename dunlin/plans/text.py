@@ -48,11 +48,14 @@ def corpus_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _collocations(spark: SparkSession, table_dir: str, pair_total: str, name: str) -> DataFrame:
-    """Top collocations, also exported as ``bigram<TAB>score`` lines in rank order."""
+    """Top collocations, also exported as ``bigram<TAB>score`` lines in rank order.
+
+    The word and pair counts are written once and read by each of the scoring steps (word counts
+    for both words of a pair, totals, frequent pairs), so the corpus is tokenised once.
+    """
     folder = workspace(spark, name)
-    top = materialize(
-        spark, ops.collocations(_terms(spark, table_dir), min_count=500, k=39, pair_total=pair_total), f"{folder}/table"
-    )
+    terms = materialize(spark, _terms(spark, table_dir), f"{folder}/terms")
+    top = materialize(spark, ops.collocations(terms, min_count=500, k=39, pair_total=pair_total), f"{folder}/table")
     write_delimited(top.orderBy(F.desc_nulls_last("npmi"), "bigram").select("bigram", "npmi"), f"{folder}/text")
     return top
 
