@@ -94,11 +94,18 @@ def reciprocal_follows(edges: DataFrame) -> DataFrame:
     )
 
 
+# Frontiers up to this many vertices (8 bytes each) are broadcast to the edge scan.
+BROADCAST_FRONTIER_ROWS = 5_000_000
+
+
 class HopSearch:
     """Breadth-first search over a fixed edge set.
 
-    Edges are deduplicated, self-loops dropped, hash-partitioned by source and persisted once, so
-    every hop joins the frontier against them without shuffling the edges again. Each level is
+    Edges are deduplicated (self-loops dropped) and persisted once. They stay spread by the whole
+    (src, dst) pair, so a source with a huge number of edges does not fill one partition. A
+    frontier whose observed size is below ``BROADCAST_FRONTIER_ROWS`` is broadcast to the edge
+    scan, so those hops move no edges at all; a larger one is joined by shuffle, where adaptive
+    execution splits a hot source's partition. Each level is
     written as Parquet under ``folder`` (``hops=<n>``) before the next is computed: that cuts the
     lineage, gives adaptive execution exact sizes for the next join, and the folder read as a
     whole is the visited set (and the final distances) in one scan.
@@ -107,12 +114,9 @@ class HopSearch:
     def __init__(self, spark: SparkSession, edges: DataFrame, folder: str):
         self.spark = spark
         self.folder = folder
-        # One shuffle: hash partitioning by source already groups equal (src, dst) pairs, so the
-        # distinct runs without another exchange and the result stays partitioned by source.
         self.edges = (
             edges.where(F.col("src") != F.col("dst"))
             .select("src", "dst")
-            .repartition("src")
             .distinct()
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
@@ -125,8 +129,10 @@ class HopSearch:
         ids = [int(v) for v in ids]
         return self.spark.range(1).select(F.explode(F.array(*[F.lit(v).cast("long") for v in ids])).alias("vertex"))
 
-    def step(self, frontier: DataFrame) -> DataFrame:
-        """Distinct vertices one edge away from ``frontier``."""
+    def step(self, frontier: DataFrame, size: int | None = None) -> DataFrame:
+        """Distinct vertices one edge away from ``frontier`` (of ``size`` rows, when known)."""
+        if size is not None and size <= BROADCAST_FRONTIER_ROWS:
+            frontier = F.broadcast(frontier)
         return (
             frontier.join(self.edges, frontier["vertex"] == self.edges["src"])
             .select(F.col("dst").alias("vertex"))
@@ -160,7 +166,7 @@ class HopSearch:
             if hit or (max_hops is not None and hops - start >= max_hops):
                 return
             visited = self.spark.read.schema("vertex long").parquet(root)
-            step = self.step(frontier).join(visited, "vertex", "left_anti")
+            step = self.step(frontier, size).join(visited, "vertex", "left_anti")
             hops += 1
             frontier, size, hit = self._write(step, f"{root}/hops={hops}", target)
 
@@ -171,9 +177,9 @@ class HopSearch:
         steps may revisit vertices (no visited set); the search then continues breadth-first
         from every vertex reached, which is the shortest such walk. ``None`` if none exists.
         """
-        frontier = self._vertices([source])
+        frontier, size = self._vertices([source]), 1
         for i in range(min_hops):
-            frontier, size, _ = self._write(self.step(frontier), f"{self.folder}/walk-{self._runs}-{i + 1}")
+            frontier, size, _ = self._write(self.step(frontier, size), f"{self.folder}/walk-{self._runs}-{i + 1}")
             if not size:
                 return None
         for hops, _, hit in self.levels(frontier, start=min_hops, target=target, max_hops=max_hops):
