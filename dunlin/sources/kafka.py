@@ -10,12 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_kafka(spark: SparkSession, brokers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    return (
+def read_kafka(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """Subscribe to ``topic``; ``max_offsets_per_trigger`` bounds the records per micro-batch."""
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
-        .select("offset", "partition", "timestamp", "value")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select("offset", "partition", "timestamp", "value")
