@@ -128,3 +128,25 @@ def top_rated_per_genre(by_genre: DataFrame, stats: DataFrame, min_ratings: int
 
 def movies_per_year_genre(by_genre: DataFrame) -> DataFrame:
     return by_genre.groupBy("year", "genre").agg(F.count(F.lit(1)).alias("movies"))
+
+
+def genre_rating_trend(by_genre: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and calendar year (UTC) of the rating: number of numeric ratings and their mean.
+
+    Ratings are first summed per (movie, year), so the join with the genres carries one row per
+    movie and year, however often a movie is rated.
+    """
+    numeric = ratings.select(
+        F.col("movieId").alias("movieid"),
+        F.col("rating").try_cast("double").alias("rating"),
+        F.year(F.timestamp_seconds(F.col("timestamp").try_cast("long"))).alias("year"),
+    ).where(F.col("rating").isNotNull() & F.col("year").isNotNull())
+    per_movie = numeric.groupBy("movieid", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = by_genre.select("movieid", "genre").distinct()
+    return (
+        per_movie.join(genres, "movieid")
+        .groupBy("genre", "year")
+        .agg(F.sum("n").cast("long").alias("ratings"), (F.sum("total") / F.sum("n")).alias("mean"))
+    )

@@ -117,6 +117,11 @@ def movies_per_year_genre(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.movies_per_year_genre(ops.movies_by_genre(ops.clean_movies(_catalog(spark, table_dir))))
 
 
+def genre_rating_trend(spark: SparkSession, table_dir: str) -> DataFrame:
+    by_genre = ops.movies_by_genre(ops.clean_movies(_catalog(spark, table_dir)))
+    return ops.genre_rating_trend(by_genre, _ratings(spark, table_dir))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
 _YEAR = r"""[\s]?\(([\d]{1,})\)([''"\)]|\s?\([\sA-z]{0,}\))?[\s]?$"""
 
@@ -190,3 +195,11 @@ def upsert_movies_by_id(spark: SparkSession, load: DataFrame, path: str) -> Data
     The merge is written as a new complete version, so repeating it changes nothing.
     """
     return upsert_table(spark, load, path, ["movieid"], ops.MOVIES_SCHEMA, sort_by=["movieid"])
+
+GENRE_RATING_TREND_SQL = f"""
+SELECT g.genre, CAST(year(to_timestamp(TRY_CAST(r."timestamp" AS BIGINT))) AS INTEGER) AS year,
+       count(*) AS ratings, avg(TRY_CAST(r.rating AS DOUBLE)) AS mean
+FROM movie_ratings r JOIN (SELECT DISTINCT movieid, genre FROM ({BY_GENRE_SQL})) g ON g.movieid = r.movieId
+WHERE TRY_CAST(r.rating AS DOUBLE) IS NOT NULL AND TRY_CAST(r."timestamp" AS BIGINT) IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -82,6 +82,7 @@ def test_reload_changes_nothing(spark, catalog, tmp_path):
         (jobs.movie_rating_stats, jobs.MOVIE_RATING_STATS_SQL),
         (jobs.top_rated_movies_per_genre, jobs.TOP_RATED_MOVIES_PER_GENRE_SQL),
         (jobs.movies_per_year_genre, jobs.MOVIES_PER_YEAR_GENRE_SQL),
+        (jobs.genre_rating_trend, jobs.GENRE_RATING_TREND_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
