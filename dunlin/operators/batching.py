@@ -40,10 +40,10 @@ def shuffle_into_batches(ids: DataFrame, seed: int, min_size: int = 1, max_size:
     """
     if not 1 <= min_size <= max_size:
         raise ValueError("need 1 <= min_size <= max_size")
-    counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     if buckets is None:
-        total = counts.agg(F.sum("copies")).first()[0] or 0
-        buckets = max(1, math.ceil(total / IDS_PER_BUCKET))
+        # A scan-only count: no shuffle, unlike summing the per-ID counts below.
+        buckets = max(1, math.ceil(ids.count() / IDS_PER_BUCKET))
+    counts = ids.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
 
     slices = counts.select(
         "id", "copies", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / COPIES_PER_SLICE))).alias("slice")
