@@ -150,3 +150,24 @@ def genre_rating_trend(by_genre: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("genre", "year")
         .agg(F.sum("n").cast("long").alias("ratings"), (F.sum("total") / F.sum("n")).alias("mean"))
     )
+
+
+def user_rating_bias(ratings: DataFrame) -> DataFrame:
+    """Per user: numeric ratings given, their mean, the mean of the rated movies' own means, and
+    the difference (positive for generous raters, negative for harsh ones).
+
+    Each movie's mean is computed once (partial aggregation keeps a much-rated movie spread out)
+    and joined back to the ratings; adaptive execution splits a much-rated movie's partition.
+    """
+    numeric = ratings_as_numbers(ratings).where(F.col("rating").isNotNull())
+    movie_means = numeric.groupBy("movieId").agg(F.avg("rating").alias("movie_mean"))
+    return (
+        numeric.join(movie_means, "movieId")
+        .groupBy("userId")
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.avg("rating").alias("mean"),
+            F.avg("movie_mean").alias("movies_mean"),
+        )
+        .withColumn("bias", F.col("mean") - F.col("movies_mean"))
+    )

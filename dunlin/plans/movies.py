@@ -122,6 +122,10 @@ def genre_rating_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     return ops.genre_rating_trend(by_genre, _ratings(spark, table_dir))
 
 
+def user_rating_bias(spark: SparkSession, table_dir: str) -> DataFrame:
+    return ops.user_rating_bias(_ratings(spark, table_dir))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
 _YEAR = r"""[\s]?\(([\d]{1,})\)([''"\)]|\s?\([\sA-z]{0,}\))?[\s]?$"""
 
@@ -203,3 +207,12 @@ FROM movie_ratings r JOIN (SELECT DISTINCT movieid, genre FROM ({BY_GENRE_SQL}))
 WHERE TRY_CAST(r.rating AS DOUBLE) IS NOT NULL AND TRY_CAST(r."timestamp" AS BIGINT) IS NOT NULL
 GROUP BY 1, 2
 """
+
+USER_RATING_BIAS_SQL = """
+WITH r AS (SELECT userId, movieId, TRY_CAST(rating AS DOUBLE) AS rating FROM movie_ratings
+           WHERE TRY_CAST(rating AS DOUBLE) IS NOT NULL),
+     m AS (SELECT movieId, avg(rating) AS movie_mean FROM r GROUP BY movieId)
+SELECT userId, count(*) AS ratings, avg(rating) AS mean, avg(movie_mean) AS movies_mean,
+       avg(rating) - avg(movie_mean) AS bias
+FROM r JOIN m USING (movieId) GROUP BY userId
+"""

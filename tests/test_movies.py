@@ -83,6 +83,7 @@ def test_reload_changes_nothing(spark, catalog, tmp_path):
         (jobs.top_rated_movies_per_genre, jobs.TOP_RATED_MOVIES_PER_GENRE_SQL),
         (jobs.movies_per_year_genre, jobs.MOVIES_PER_YEAR_GENRE_SQL),
         (jobs.genre_rating_trend, jobs.GENRE_RATING_TREND_SQL),
+        (jobs.user_rating_bias, jobs.USER_RATING_BIAS_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
