@@ -101,7 +101,8 @@ BROADCAST_FRONTIER_ROWS = 5_000_000
 class HopSearch:
     """Breadth-first search over a fixed edge set.
 
-    Edges are deduplicated (self-loops dropped) and persisted once. They stay spread by the whole
+    Edges are deduplicated and persisted once. Self-loops are kept: they never shorten a path,
+    but a walk of at least ``min_hops`` edges may use one. They stay spread by the whole
     (src, dst) pair, so a source with a huge number of edges does not fill one partition. A
     frontier whose observed size is below ``BROADCAST_FRONTIER_ROWS`` is broadcast to the edge
     scan, so those hops move no edges at all; a larger one is joined by shuffle, where adaptive
@@ -114,12 +115,7 @@ class HopSearch:
     def __init__(self, spark: SparkSession, edges: DataFrame, folder: str):
         self.spark = spark
         self.folder = folder
-        self.edges = (
-            edges.where(F.col("src") != F.col("dst"))
-            .select("src", "dst")
-            .distinct()
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        self.edges = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         self._runs = 0
 
     def close(self) -> None:

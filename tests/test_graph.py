@@ -7,7 +7,7 @@ from dunlin.operators import graph as ops
 from dunlin.plans import graph as jobs
 from tests.oracle import assert_same_rows, duck
 
-HAND_EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6), (1, 1), (1, 2), (None, 7)]
+HAND_EDGES = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6), (1, 2), (None, 7)]
 
 
 def bfs(adj, sources, start=0):
@@ -46,11 +46,19 @@ def test_hand_distances(spark, hand, src, dst, plain, two):
     assert jobs.shortest_path_length(spark, hand, src, dst, min_hops=2).first().hops == two
 
 
+def test_self_loop_counts_in_a_walk(spark, hand):
+    looped = hand.unionByName(spark.createDataFrame([(1, 1)], "src long, dst long"))
+    assert jobs.shortest_path_length(spark, looped, 1, 2).first().hops == 1
+    assert jobs.shortest_path_length(spark, looped, 1, 2, min_hops=2).first().hops == 2
+    assert jobs.shortest_path_length(spark, looped, 1, 1, min_hops=2).first().hops == 2
+
+
 def test_hand_degrees(hand):
-    got = {r.vertex: (r.in_edges, r.out_edges, r.followers) for r in ops.follower_degrees(hand).collect()}
+    looped = hand.unionByName(hand.sparkSession.createDataFrame([(1, 1)], "src long, dst long"))
+    got = {r.vertex: (r.in_edges, r.out_edges, r.followers) for r in ops.follower_degrees(looped).collect()}
     assert got == {1: (2, 3, 1), 2: (2, 1, 1), 3: (1, 2, 1), 4: (1, 0, 1), 5: (0, 1, 0), 6: (1, 0, 1)}
     assert [tuple(r) for r in ops.mutual_pairs(hand).collect()] == []
-    both_ways = hand.unionByName(hand.sparkSession.createDataFrame([(2, 1)], "src long, dst long"))
+    both_ways = looped.unionByName(hand.sparkSession.createDataFrame([(2, 1)], "src long, dst long"))
     assert [tuple(r) for r in ops.mutual_pairs(both_ways).collect()] == [(1, 2)]
     ratios = {r.vertex: (r.following, r.followed_back) for r in ops.reciprocal_follows(both_ways).collect()}
     assert ratios == {1: (1, 1), 2: (2, 1), 3: (2, 0), 5: (1, 0)}
