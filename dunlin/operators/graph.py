@@ -1,7 +1,8 @@
 """Directed follow-graph statistics and breadth-first hop distances.
 
-The search keeps its frontier and visited set as DataFrames, checkpointed every hop so the plan
-stays one hop long; the driver only sees the frontier's size.
+The search keeps its frontier and visited set as DataFrames. Every level is written as Parquet
+before the next hop, so the plan stays one hop long and a lost executor costs at most one hop;
+Spark's driver only sees each level's size and whether it holds the target.
 """
 
 from __future__ import annotations
