@@ -57,8 +57,15 @@ def movies_by_genre(movies: DataFrame) -> DataFrame:
     return movies.select("movieid", "year", F.explode("genres").alias("genre"), "title")
 
 
+def finite_number(text, as_type: str = "double"):
+    """``text`` read as a finite number, else NULL (a cast alone accepts ``NaN`` and ``Infinity``)."""
+    value = text.try_cast(as_type)
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def ratings_as_numbers(ratings: DataFrame, as_type: str = "double") -> DataFrame:
-    return ratings.select("userId", "movieId", F.col("rating").try_cast(as_type).alias("rating"))
+    """``userId, movieId, rating`` with the rating string read as a finite number, else NULL."""
+    return ratings.select("userId", "movieId", finite_number(F.col("rating"), as_type).alias("rating"))
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def genre_rating_trend(by_genre: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     numeric = ratings.select(
         F.col("movieId").alias("movieid"),
-        F.col("rating").try_cast("double").alias("rating"),
+        finite_number(F.col("rating")).alias("rating"),
         F.year(F.timestamp_seconds(F.col("timestamp").try_cast("long"))).alias("year"),
     ).where(F.col("rating").isNotNull() & F.col("year").isNotNull())
     per_movie = numeric.groupBy("movieid", "year").agg(

@@ -94,3 +94,14 @@ def test_movie_jobs_match_reference_sql(spark, data_root, job, sql, which):
 
 def test_genre_counts_agree(spark, sf_small):
     assert jobs.genre_year_count(spark, sf_small).first().cnt == jobs.genre_set_year_count(spark, sf_small).first().cnt
+
+
+def test_non_finite_ratings_are_not_numbers(spark):
+    # made-up ratings, including strings a plain cast would accept as numbers
+    ratings = spark.createDataFrame(
+        [("u", "1", "4.0", "0"), ("u", "1", "NaN", "0"), ("v", "1", "Infinity", "0"), ("w", "1", "-Infinity", "0")],
+        "userId string, movieId string, rating string, timestamp string",
+    )
+    stats = ops.rating_stats(ratings).first()
+    assert (stats.ratings, stats.mean) == (1, 4.0)
+    assert ops.mean_ratings(ratings).first().rating == 4.0
