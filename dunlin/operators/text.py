@@ -32,7 +32,8 @@ def article_tokens(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
     articles as a single broadcast array and filtered in place, with no shuffle. A longer list is
     applied with a join on the exploded words, and the words are put back in order per article.
     """
-    stop_count = stop_words.count()
+    # Counting at most one row past the limit is enough to choose the path.
+    stop_count = stop_words.limit(STOP_ARRAY_LIMIT + 1).count()
     tokens = words(F.col("text"))
     if stop_count <= STOP_ARRAY_LIMIT:
         stop = stop_words.agg(F.collect_set("word").alias("stop"))
