@@ -1,0 +1,46 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dunlin.session import workspace
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (``a``, ``b``); the root is the component's least node.
+
+    Each turn hangs the larger neighbours of every node on its least neighbour, then the smaller
+    ones, until nothing changes. Both steps use the least neighbour only, which Spark finds before
+    it shuffles, so a node with very many links needs no list of them. Every turn is written to the
+    checkpoint folder, which cuts the lineage. Links with a null end, links of a node with itself
+    and repeated links change nothing; a node that has no other link is not returned.
+    """
+    spark = links.sparkSession
+    folder = workspace(spark, "components")
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    turn, before = 0, None
+    while True:
+        path = f"{folder}/{turn}"
+        edges.write.parquet(path)
+        edges = spark.read.parquet(path)
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % F.lit(1 << 40))).first()
+        if state == before or not state[0]:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(edges.select("v", "v").distinct())
+        before, turn = state, turn + 1
+        edges = _hang_smaller(_hang_larger(edges))
+
+
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the least of the node and its neighbours."""
+    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Link every smaller neighbour of a node, and the node, to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.union(least.select("u", F.col("m").alias("v"))).distinct()

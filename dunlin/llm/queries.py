@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm import decontamination, line_quality, mixing, token_counts, token_planes
+from dunlin.llm import decontamination, line_quality, mixing, shingle_join, token_counts, token_planes
 from dunlin.llm.tokens import default_tokenizer_path
 from dunlin.session import workspace
 from dunlin.sources.tables import table_path
@@ -54,3 +54,8 @@ def document_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = documents(spark, table_dir).select("doc_id", "text")
     counted = token_counts.count_tokens(docs, default_tokenizer_path())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word shingles."""
+    return shingle_join.similar_groups(documents(spark, table_dir), width=3, percent=90)
