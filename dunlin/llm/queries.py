@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm import decontamination, line_quality, mixing, shingle_join, token_counts, token_planes
+from dunlin.llm.repeated_passages import remove_repeats
 from dunlin.llm.tokens import default_tokenizer_path
 from dunlin.session import workspace
 from dunlin.sources.tables import table_path
@@ -59,3 +60,8 @@ def document_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return shingle_join.similar_groups(documents(spark, table_dir), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What stays of every document without passages of 50 bytes that an earlier one has."""
+    return remove_repeats(documents(spark, table_dir), width=50, with_text=False)
