@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlin.llm import decontamination, line_quality, mixing, shingle_join, token_counts, token_planes
+from dunlin.llm import (
+    decontamination,
+    language_id,
+    line_quality,
+    mixing,
+    quality_votes,
+    shingle_join,
+    token_counts,
+    token_planes,
+)
+from dunlin.llm.personal_data import find_personal_data, fit_field
 from dunlin.llm.repeated_passages import remove_repeats
 from dunlin.llm.tokens import default_tokenizer_path
 from dunlin.session import workspace
@@ -65,3 +75,30 @@ def near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     """What stays of every document without passages of 50 bytes that an earlier one has."""
     return remove_repeats(documents(spark, table_dir), width=50, with_text=False)
+
+
+def _remainder(parts: int) -> F.Column:
+    """Fold of a document: the checksum of its id, as text, modulo ``parts``."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def language_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    docs = documents(spark, table_dir)
+    model = language_id.fit_languages(docs.where(_remainder(3) != 1))
+    return language_id.identify_languages(docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), "text"), model)
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quality of every document by the votes of labelled ones, learned from three quarters of the labels."""
+    docs = documents(spark, table_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(table_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
+    model = quality_votes.fit_votes(docs.where(_remainder(4) != 2).join(labels, "doc_id"))
+    return quality_votes.vote_quality(docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), "text"), model)
+
+
+def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = documents(spark, table_dir).select("doc_id", "text")
+    found = find_personal_data(docs, fit_field(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

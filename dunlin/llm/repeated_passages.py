@@ -30,8 +30,8 @@ from dunlin.llm.text_arrays import _BASE, _BYTE_VALUES, _INVERSE, Texts, mix, po
 from dunlin.session import workspace
 
 GRAM = 20
-SLICE = 8 << 20
-BUCKET = 16 << 20
+SLICE = 6 << 20
+BUCKET = 8 << 20
 LAST = np.iinfo(np.int64).max
 
 
@@ -232,7 +232,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def pack_slices(docs: DataFrame) -> DataFrame:
-    """Documents (``key``, ``text``) packed into rows of about eight megabytes of text."""
+    """Documents (``key``, ``text``) packed into rows of about six megabytes of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, keys, datas, sizes, waiting = TaskContext.get().partitionId() << 32, [], [], [], 0
