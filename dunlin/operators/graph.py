@@ -118,6 +118,7 @@ class HopSearch:
         self.folder = folder
         self.edges = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         self._runs = 0
+        self._walks = 0
 
     def close(self) -> None:
         self.edges.unpersist()
@@ -172,14 +173,18 @@ class HopSearch:
 
         With ``min_hops`` 0 this is the shortest-path length. Otherwise the first ``min_hops``
         steps may revisit vertices (no visited set); the search then continues breadth-first
-        from every vertex reached, which is the shortest such walk. ``None`` if none exists.
+        from every vertex reached, which is the shortest such walk. ``None`` if none exists with at
+        most ``max_hops`` edges in all.
         """
+        if max_hops is not None and max_hops < min_hops:
+            return None
+        self._walks += 1
         frontier, size = self._vertices([source]), 1
         for i in range(min_hops):
-            frontier, size, _ = self._write(self.step(frontier, size), f"{self.folder}/walk-{self._runs}-{i + 1}")
+            frontier, size, _ = self._write(self.step(frontier, size), f"{self.folder}/walk-{self._walks}-{i + 1}")
             if not size:
                 return None
-        for hops, _, hit in self.levels(frontier, start=min_hops, target=target, max_hops=max_hops):
+        for hops, _, hit in self.levels(frontier, start=min_hops, target=target, max_hops=None if max_hops is None else max_hops - min_hops):
             if hit:
                 return hops
         return None

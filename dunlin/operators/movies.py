@@ -31,7 +31,7 @@ def clean_movies(catalog: DataFrame) -> DataFrame:
     """``movieid, title, year, genres``: rows with a genre list and a four-digit year.
 
     The title is trimmed of spaces, the genres become a sorted set; rows repeating a
-    (title, year, movieid) key collapse into one.
+    (title, year, movieid) key collapse into the one with the least genre set.
     """
     return (
         catalog.where(_has_genres())
@@ -42,7 +42,8 @@ def clean_movies(catalog: DataFrame) -> DataFrame:
             F.array_sort(F.array_distinct(F.split(F.col("genres"), r"\|", -1))).alias("genres"),
         )
         .where(F.col("year").isNotNull())
-        .dropDuplicates(["title", "year", "movieid"])
+        .groupBy("movieid", "title", "year")
+        .agg(F.min("genres").alias("genres"))
     )
 
 
@@ -53,8 +54,9 @@ def rejected_movies(catalog: DataFrame) -> DataFrame:
 
 
 def movies_by_genre(movies: DataFrame) -> DataFrame:
-    """One row per movie and genre of its set."""
-    return movies.select("movieid", "year", F.explode("genres").alias("genre"), "title")
+    """One row per (genre, year, movieid); of several titles the least stays."""
+    genres = movies.select("movieid", "year", F.explode("genres").alias("genre"), "title")
+    return genres.groupBy("movieid", "year", "genre").agg(F.min("title").alias("title"))
 
 
 def finite_number(text, as_type: str = "double"):
@@ -75,12 +77,13 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def movies_by_genre_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per rated movie and genre with the movie's mean rating.
+    """One row per rated movie and genre with the movie's mean rating; of several titles the earliest stays.
 
     Ratings are reduced to one mean per movie before the join, so the join moves one row per movie.
     """
     rated = movies.join(mean_ratings(ratings), "movieid")
-    return rated.select("movieid", "year", F.explode("genres").alias("genre"), "title", "rating")
+    genres = rated.select("movieid", F.explode("genres").alias("genre"), F.struct("year", "title", "rating").alias("row"))
+    return genres.groupBy("movieid", "genre").agg(F.min("row").alias("row")).select("movieid", "row.year", "genre", "row.title", "row.rating")
 
 
 def count_rows(df: DataFrame) -> DataFrame:
@@ -146,7 +149,7 @@ def genre_rating_trend(by_genre: DataFrame, ratings: DataFrame) -> DataFrame:
     numeric = ratings.select(
         F.col("movieId").alias("movieid"),
         finite_number(F.col("rating")).alias("rating"),
-        F.year(F.timestamp_seconds(F.col("timestamp").try_cast("long"))).alias("year"),
+        F.year(F.timestamp_micros((F.col("timestamp").try_cast("decimal(20,0)") * 1_000_000).try_cast("long"))).alias("year"),
     ).where(F.col("rating").isNotNull() & F.col("year").isNotNull())
     per_movie = numeric.groupBy("movieid", "year").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")

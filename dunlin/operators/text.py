@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.functions.fence import select_once
 from dunlin.functions.text import adjacent_pairs, anchored_followers, words
 from dunlin.operators.ranking import top_k
+from dunlin.session import workspace
+from dunlin.sinks.writers import materialize
 
 # Stop-word lists up to this size are attached to every article as one array; larger lists are
 # removed with a join instead.
@@ -30,17 +33,25 @@ def article_tokens(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     A stop-word list of at most ``STOP_ARRAY_LIMIT`` entries (checked with a count) is joined to the
     articles as a single broadcast array and filtered in place, with no shuffle. A longer list is
-    applied with a join on the exploded words, and the words are put back in order per article.
+    applied with a join on the exploded words, and the words are put back in order per article; the
+    articles are written with an id of their own first, so that both sides of the join agree on it.
     """
     # Counting at most one row past the limit is enough to choose the path.
     stop_count = stop_words.limit(STOP_ARRAY_LIMIT + 1).count()
     tokens = words(F.col("text"))
     if stop_count <= STOP_ARRAY_LIMIT:
         stop = stop_words.agg(F.collect_set("word").alias("stop"))
-        return articles.crossJoin(F.broadcast(stop)).select(
-            "article_id", F.filter(tokens, lambda t: ~F.array_contains(F.col("stop"), t)).alias("tokens")
+        # Most articles hold few of the stop words, so each word is compared with those only.
+        staged = select_once(
+            articles.crossJoin(F.broadcast(stop)),
+            F.col("article_id").alias("article_id"),
+            tokens.alias("all"),
+            F.array_intersect("stop", tokens).alias("found"),
         )
-    docs = articles.select("article_id", tokens.alias("all"), F.monotonically_increasing_id().alias("doc"))
+        kept = F.filter("all", lambda t: ~F.array_contains(F.col("found"), t))
+        return staged.select("article_id", kept.alias("tokens"))
+    numbered = articles.select("article_id", tokens.alias("all"), F.monotonically_increasing_id().alias("doc"))
+    docs = materialize(articles.sparkSession, numbered, workspace(articles.sparkSession, "article-tokens"))
     kept = (
         docs.select("doc", F.posexplode("all").alias("pos", "word"))
         .join(stop_words.select("word").distinct(), "word", "left_anti")
@@ -75,8 +86,8 @@ def bigram_counts(terms: DataFrame) -> DataFrame:
 def corpus_totals(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     is_word = F.col("w2").isNull()
     sizes = terms.agg(
-        F.sum(F.when(is_word, F.col("cnt")).otherwise(0)).cast("long").alias("words"),
-        F.sum(F.when(~is_word, F.col("cnt")).otherwise(0)).cast("long").alias("pairs"),
+        F.coalesce(F.sum(F.when(is_word, F.col("cnt"))), F.lit(0)).cast("long").alias("words"),
+        F.coalesce(F.sum(F.when(~is_word, F.col("cnt"))), F.lit(0)).cast("long").alias("pairs"),
         F.count_if(is_word).alias("distinct_words"),
         F.count_if(~is_word).alias("distinct_pairs"),
     )

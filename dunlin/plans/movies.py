@@ -89,19 +89,20 @@ def orphan_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def count_movies(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ops.count_rows(load_movies(spark, table_dir))
+    return ops.count_rows(ops.clean_movies(_catalog(spark, table_dir)))
 
 
 def genre_year_count(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ops.count_by_genre(load_movies_by_genre(spark, table_dir), "Horror", 1980, 1990)
+    return ops.count_by_genre(ops.movies_by_genre(ops.clean_movies(_catalog(spark, table_dir))), "Horror", 1980, 1990)
 
 
 def genre_set_year_count(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ops.count_containing_genre(load_movies_with_genre_index(spark, table_dir), "Horror", 1980, 1990)
+    return ops.count_containing_genre(ops.clean_movies(_catalog(spark, table_dir)), "Horror", 1980, 1990)
 
 
 def genre_rating_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ops.genre_rating_stats(load_movies_by_genre_rating(spark, table_dir), "Sci-Fi", 2000)
+    rated = ops.movies_by_genre_rating(ops.clean_movies(_catalog(spark, table_dir)), _ratings(spark, table_dir))
+    return ops.genre_rating_stats(rated, "Sci-Fi", 2000)
 
 
 def movie_rating_stats(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], spread: Seque
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write every row as one line of its columns joined by ``sep``, replacing earlier output."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
+    """Write every row as one line of its columns joined by ``sep``, NULL as an empty one, replacing earlier output."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
@@ -43,14 +43,14 @@ def compact_datasets(spark: SparkSession, dfs: Sequence[DataFrame], path: str, n
     """Merge line datasets into exactly ``num_files`` files at ``path``, keeping every row.
 
     Rows are spread round-robin, so the files come out of even size whatever the inputs' layout;
-    repeats and all rows are kept, order is not. Earlier output at ``path`` is replaced. Returns
+    repeats and all rows are kept, order is not. The files are Parquet, so a line may hold any
+    character, line breaks too. Earlier output at ``path`` is replaced. Returns
     the merged data as read back.
     """
     merged = dfs[0]
     for df in dfs[1:]:
         merged = merged.unionByName(df)
-    merged.repartition(num_files).write.mode("overwrite").text(path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return materialize(spark, merged.repartition(num_files), path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
