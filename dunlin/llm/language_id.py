@@ -38,11 +38,11 @@ class LanguageModel:
         for n in range(LONGEST, 0, -1):
             known = [g for g in (self.grams.get(marked[i : i + n]) for i in range(len(marked) - n + 1)) if g is not None]
             if known:
-                return np.mean(known, axis=0)
+                return np.add.reduce(known) / len(known)
         return np.zeros(len(self.languages))
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1000, entries: int = 40_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1000, entries: int = 8_000) -> LanguageModel:
     """Fit on about ``documents`` texts of each language, chosen by a hash of their text.
 
     At most ``entries`` words, and as many n-grams of each length, are kept per language, the most
@@ -77,7 +77,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", docum
     for length, part in rows.groupby("length"):
         table = tables[min(int(length), 1)]
         totals = part.groupby("lang")["total"].first().reindex(languages).fillna(1).to_numpy(float)
-        floor = np.log(0.5 / totals)
+        floor = np.log(0.5 / totals).astype(np.float32)
         number = {name: i for i, name in enumerate(languages)}
         for name, entry, n, total in part[["lang", "entry", "n", "total"]].itertuples(index=False, name=None):
             if entry not in table:

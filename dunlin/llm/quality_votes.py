@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.llm.text_arrays import Texts, find_words, joined_hashes, map_batches, running, slices, span_hashes, texts_of
@@ -78,6 +78,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def sample_labels(labels: DataFrame, key: str = "doc_id", label: str = "label", per_label: int = 1000) -> DataFrame:
+    """About ``per_label`` rows of each label (0 or 1), chosen by a hash of their key.
+
+    The result does not grow with the labels, so it can be broadcast to find the documents.
+    """
+    rows = labels.select(F.col(key), F.col(label).cast("int").alias("label")).where(F.col(key).isNotNull() & F.col("label").isin(0, 1)).distinct()
+    sizes = rows.groupBy("label").agg(F.count("*").alias("size"))
+    return rows.join(sizes, "label").where(F.pmod(F.xxhash64(key), F.col("size")) < per_label).select(key, "label")
+
+
 def fit_votes(labelled: DataFrame, text: str = "text", label: str = "label", per_label: int = 1000, dimensions: int = 48, neighbours: int = 15) -> VotingModel:
     """Fit on about ``per_label`` texts of each label (0 or 1), chosen by a hash of their text.
 

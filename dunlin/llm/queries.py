@@ -93,7 +93,8 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quality of every document by the votes of labelled ones, learned from three quarters of the labels."""
     docs = documents(spark, table_dir).select("doc_id", "text")
     labels = spark.read.parquet(table_path(table_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    model = quality_votes.fit_votes(docs.where(_remainder(4) != 2).join(labels, "doc_id"))
+    chosen = quality_votes.sample_labels(labels.where(_remainder(4) != 2))
+    model = quality_votes.fit_votes(docs.join(F.broadcast(chosen), "doc_id"))
     return quality_votes.vote_quality(docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), "text"), model)
 
 
