@@ -2,117 +2,160 @@
 
 A word seen in training scores its log frequency in each language. Any other word scores by its
 longest n-grams that were seen. The model is fitted on a bounded number of documents per language,
-so its size does not grow with the corpus.
+so its size does not grow with the corpus. Words and n-grams are looked up by 64-bit hashes of their
+characters, all those of many documents at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dunlin.llm.text_arrays import map_batches, slices, texts_of
+from dunlin.llm.text_arrays import map_batches, mix, running, slices, texts_of, value_hashes
 
 UNKNOWN = "und"
 LONGEST = 5
-KEPT_WORDS = 300_000
+WORD_START, WORD_END = "^", "$"
+# Characters of a word that its n-grams are taken from.
+WORD_CHARS = 100
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _values(codes: np.ndarray) -> np.ndarray:
+    return mix(codes.astype(np.uint64) + np.uint64(1))
+
+
+@dataclass
+class ScoreTable:
+    """Log frequencies per language of strings, found by the sorted hashes of their characters."""
+
+    keys: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, entries: list[str], scores: np.ndarray) -> ScoreTable:
+        ends = running(np.fromiter(map(len, entries), np.int64, len(entries)))
+        keys = value_hashes(_values(_codes("".join(entries))), ends[:-1], ends[1:])
+        order = np.argsort(keys)
+        return cls(keys[order], scores[order])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words, and of n-grams with ``^`` and ``$`` at word ends."""
+    """Scores of words, and of n-grams with ``^`` and ``$`` at word ends."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-
-    def score(self, word: str) -> np.ndarray:
-        found = self.words.get(word)
-        if found is not None:
-            return found
-        marked = f"^{word[:100]}$"
+    words: ScoreTable
+    grams: ScoreTable
+
+    def totals(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of the word scores of each text, one column per language, and its number of words."""
+        lowered = [t.lower() for t in texts]
+        codes = _codes(" ".join(lowered) + " ")
+        first = running(np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1)
+        edges = np.flatnonzero(np.diff(_letters()[codes], prepend=False))
+        start, end = edges[::2], edges[1::2]
+        keys, sample, place = np.unique(value_hashes(_values(codes), start, end), return_index=True, return_inverse=True)
+        at = self.words.find(keys)
+        scores = np.zeros((len(keys), len(self.languages)))
+        scores[at >= 0] = self.words.scores[at[at >= 0]]
+        unseen = sample[at < 0]
+        scores[at < 0] = self._back_off(codes, start[unseen], end[unseen])
+        row = np.searchsorted(first, start, side="right") - 1
+        sums = [np.bincount(row, column[place], len(texts)) for column in scores.T]
+        return np.array(sums).reshape(-1, len(texts)).T, np.bincount(row, minlength=len(texts))
+
+    def _back_off(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Mean score of the longest known n-grams of each word; 0 if none is known."""
+        count = len(start)
+        size = np.minimum(end - start, WORD_CHARS) + 2
+        first = running(size)
+        word = np.repeat(np.arange(count), size)
+        offset = np.arange(first[-1]) - first[word]
+        marked = codes[np.maximum(start[word] + offset - 1, 0)]
+        marked[first[:-1]] = ord(WORD_START)
+        marked[first[1:] - 1] = ord(WORD_END)
+        values = _values(marked)
+        out = np.zeros((count, len(self.languages)))
+        left = np.ones(count, bool)
         for n in range(LONGEST, 0, -1):
-            known = [g for g in (self.grams.get(marked[i : i + n]) for i in range(len(marked) - n + 1)) if g is not None]
-            if known:
-                return np.add.reduce(known) / len(known)
-        return np.zeros(len(self.languages))
+            gram = np.flatnonzero(left[word] & (offset + n <= size[word]))
+            at = self.grams.find(value_hashes(values, gram, gram + n))
+            owner, at = word[gram[at >= 0]], at[at >= 0]
+            found = np.bincount(owner, minlength=count)
+            for k in range(len(self.languages)):
+                out[:, k] += np.bincount(owner, self.grams.scores[at, k], count) / np.maximum(found, 1)
+            left &= found == 0
+        return out
+
+
+def _entries(word: F.Column) -> F.Column:
+    """A word as entry of length 0, and its marked n-grams with their lengths."""
+    marked = F.concat(F.lit(WORD_START), F.substring(word, 1, WORD_CHARS), F.lit(WORD_END))
+
+    def grams(n: int) -> F.Column:
+        starts = F.filter(F.sequence(F.lit(1), F.length(marked)), lambda i: i <= F.length(marked) - (n - 1))
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("length"), F.substring(marked, i, F.lit(n)).alias("entry")))
+
+    whole = F.array(F.struct(F.lit(0).alias("length"), word.alias("entry")))
+    return F.concat(whole, *[grams(n) for n in range(1, LONGEST + 1)])
 
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1000, entries: int = 8_000) -> LanguageModel:
     """Fit on about ``documents`` texts of each language, chosen by a hash of their text.
 
     At most ``entries`` words, and as many n-grams of each length, are kept per language, the most
-    frequent first. Rows without text or language are left out.
+    frequent first. Rows without text or language are left out, and copies of a text count once.
+    The model has a column for every language, so there must be few; their sizes are broadcast.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
-    chosen = known.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.col("size")) < documents)
+    chosen = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.col("size")) < documents).distinct()
     words = (
-        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("entry"))
-        .groupBy("lang", "entry")
+        chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
+        .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
-    marked = F.concat(F.lit("^"), F.substring("entry", 1, 100), F.lit("$"))
-    grams = [
-        words.select("lang", "n", marked.alias("m"))
-        .where(F.length("m") >= k)
-        .select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.length("m") - (k - 1)), lambda i, k=k: F.substring(F.col("m"), i, F.lit(k)))).alias("entry"))
-        .groupBy("lang", "entry")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("length", F.lit(k))
-        for k in range(1, LONGEST + 1)
-    ]
-    counted = words.withColumn("length", F.lit(0))
-    for part in grams:
-        counted = counted.unionByName(part)
+    counted = words.select("lang", "n", F.inline(_entries(F.col("word")))).groupBy("lang", "length", "entry").agg(F.sum("n").alias("n"))
     of = Window.partitionBy("lang", "length")
     ranked = counted.withColumn("total", F.sum("n").over(of)).withColumn("rank", F.row_number().over(of.orderBy(F.desc("n"), "entry")))
     rows = ranked.where(F.col("rank") <= entries).select("lang", "length", "entry", "n", "total").toPandas()
     languages = sorted(rows["lang"].unique())
-    tables: list[dict[str, np.ndarray]] = [{}, {}]
-    for length, part in rows.groupby("length"):
-        table = tables[min(int(length), 1)]
-        totals = part.groupby("lang")["total"].first().reindex(languages).fillna(1).to_numpy(float)
-        floor = np.log(0.5 / totals).astype(np.float32)
-        number = {name: i for i, name in enumerate(languages)}
-        for name, entry, n, total in part[["lang", "entry", "n", "total"]].itertuples(index=False, name=None):
-            if entry not in table:
-                table[entry] = floor.copy()
-            table[entry][number[name]] = np.log(n / total)
-    return LanguageModel(languages, *tables)
-
-
-class _Scorer:
-    """Sums of word scores; every distinct token of the texts is looked at once."""
-
-    def __init__(self, model: LanguageModel) -> None:
-        self.model = model
-        self.number: dict[str, int] = {}
-        self.table: list[np.ndarray] = []
-
-    def _score(self, token: str) -> np.ndarray:
-        """Scores of the words in a token, and their number."""
-        words = "".join(c if c.isalpha() else " " for c in token.lower()).split()
-        return np.append(np.sum([self.model.score(w) for w in words], axis=0) if words else np.zeros(len(self.model.languages)), len(words))
-
-    def totals(self, texts: list[str]) -> np.ndarray:
-        if len(self.number) > KEPT_WORDS:
-            self.number, self.table = {}, []
-        tokens = [t.split() for t in texts]
-        for token in set(chain.from_iterable(tokens)).difference(self.number):
-            self.number[token] = len(self.table)
-            self.table.append(self._score(token))
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(tokens)), np.int64, int(sizes.sum()))
-        used, place = np.unique(numbers, return_inverse=True)
-        width = len(self.model.languages) + 1
-        values = np.array([self.table[i] for i in used]).reshape(-1, width)
-        row = np.repeat(np.arange(len(texts)), sizes)
-        return np.stack([np.bincount(row, values[place, k], len(texts)) for k in range(width)], axis=1)
+
+    def table(part) -> ScoreTable:
+        """Log frequencies; an entry not kept for a language counts as seen half a time."""
+        number, names = part["entry"].factorize()
+        language = np.searchsorted(languages, part["lang"])
+        totals = np.ones((LONGEST + 1, len(languages)))
+        totals[part["length"], language] = part["total"]
+        length = np.zeros(len(names), int)
+        length[number] = part["length"]
+        scores = np.log(0.5 / totals)[length].astype(np.float32)
+        scores[number, language] = np.log(part["n"] / part["total"])
+        return ScoreTable.of(list(names), scores)
+
+    return LanguageModel(languages, table(rows[rows["length"] == 0]), table(rows[rows["length"] > 0]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -123,23 +166,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     one has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scorers: list[_Scorer] = []
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        if not scorers:
-            scorers.append(_Scorer(shared.value))
         names, scores = [], []
         column = batch.column(batch.schema.get_field_index(text))
+        languages = shared.value.languages
+        if not languages:
+            return {"lang_pred": [UNKNOWN] * len(column), "score": [0.0] * len(column)}
         for a, b in slices(texts_of(column)):
-            totals = scorers[0].totals([t or "" for t in column.slice(a, b - a).to_pylist()])
-            logs, words = totals[:, :-1], totals[:, -1]
-            if not logs.shape[1]:
-                names += [UNKNOWN] * (b - a)
-                scores += [0.0] * (b - a)
-                continue
+            logs, words = shared.value.totals([t or "" for t in column.slice(a, b - a).to_pylist()])
             best = logs.argmax(axis=1)
             share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-            names += [shared.value.languages[k] if n else UNKNOWN for k, n in zip(best, words)]
+            names += [languages[k] if n else UNKNOWN for k, n in zip(best, words)]
             scores += np.where(words > 0, share, 0.0).tolist()
         return {"lang_pred": names, "score": scores}
 

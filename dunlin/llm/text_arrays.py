@@ -149,15 +149,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, equal for equal bytes anywhere.
+def value_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``values``, equal for equal ranges anywhere.
 
-    A polynomial over random byte values: the sum of the range is taken from one running sum, then
-    moved back to the origin with the inverse of the base.
+    A polynomial over the values, which should look random: the sum of the range is taken from one
+    running sum, then moved back to the origin with the inverse of the base.
     """
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=total[1:])
-    return mix((total[end] - total[start]) * powers(_INVERSE, len(data) + 1)[start])
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=total[1:])
+    return mix((total[end] - total[start]) * powers(_INVERSE, len(values) + 1)[start])
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, equal for equal bytes anywhere."""
+    return value_hashes(_BYTE_VALUES[data], start, end)
 
 
 def joined_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
