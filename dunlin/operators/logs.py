@@ -58,27 +58,28 @@ def sessions_per_day(times: DataFrame, gap_seconds: int = 1800, bucket: str = "h
     """Visits split into sessions per IP by gaps longer than ``gap_seconds``; per day of the
     session's first request: ``sessions`` and ``visitors`` (distinct IPs starting one).
 
-    Requests are ordered within (IP, time bucket) only, so a busy IP is spread over one task per
-    bucket. Sessions are then stitched across buckets from each bucket's first and last request:
-    a bucket opens a session when its first request comes more than the gap after the previous
-    active bucket's last one. That step orders one row per active bucket and IP.
+    The distinct request times are gathered per (IP, time bucket), so a busy IP is spread over one
+    row per bucket, with at most one time a second. Sessions are then stitched across buckets: a
+    bucket opens a session when its first request comes more than the gap after the previous active
+    bucket's last one.
     """
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    t = times.select("ip", "ts", F.date_trunc(bucket, "ts").alias("bucket"))
-    in_bucket = Window.partitionBy("ip", "bucket").orderBy("ts")
-    inner_starts = (
-        t.withColumn("prev", F.lag("ts").over(in_bucket))
-        .where(F.col("prev").isNotNull() & (F.col("ts") > F.col("prev") + gap))
-        .select("ip", F.col("ts").alias("start"))
+    active = (
+        times.groupBy("ip", F.date_trunc(bucket, "ts").alias("bucket"))
+        .agg(F.array_sort(F.collect_set("ts")).alias("times"))
+        .select(
+            "ip",
+            "bucket",
+            F.get("times", F.lit(0)).alias("first"),
+            F.element_at("times", -1).alias("last"),
+            F.filter("times", lambda t, i: t > F.get("times", i - 1) + gap).alias("inner"),
+        )
     )
-
-    edges = t.groupBy("ip", "bucket").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    edge_starts = (
-        edges.withColumn("prev_last", F.lag("last").over(Window.partitionBy("ip").orderBy("bucket")))
-        .where(F.col("prev_last").isNull() | (F.col("first") > F.col("prev_last") + gap))
-        .select("ip", F.col("first").alias("start"))
+    previous = F.lag("last").over(Window.partitionBy("ip").orderBy("bucket"))
+    opens = F.col("previous").isNull() | (F.col("first") > F.col("previous") + gap)
+    starts = active.withColumn("previous", previous).select(
+        "ip", F.explode(F.when(opens, F.concat(F.array("first"), "inner")).otherwise(F.col("inner"))).alias("start")
     )
-    starts = inner_starts.unionByName(edge_starts)
     return starts.groupBy(F.date_format("start", "yyyyMMdd").alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("ip").alias("visitors")
     )
@@ -244,13 +245,13 @@ def conflicting_profiles(users: DataFrame) -> DataFrame:
 def daily_agent_share(logs: DataFrame) -> DataFrame:
     """Requests per day and user-agent token, with the token's share of the day's requests.
 
-    Counts are reduced per (day, agent) first; the day totals are then a window over those
-    already small rows, so no day's raw requests are gathered in one place.
+    Counts are reduced per (day, agent) first, and joined with the totals of the days, so no day
+    is gathered in one place.
     """
     counts = (
         logs.where(F.col("date").isNotNull() & F.col("user_agent").isNotNull())
         .groupBy("date", "user_agent")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    day = Window.partitionBy("date")
-    return counts.withColumn("share", F.col("cnt") / F.sum("cnt").over(day))
+    days = counts.groupBy("date").agg(F.sum("cnt").alias("total"))
+    return counts.join(days, "date").select("date", "user_agent", "cnt", (F.col("cnt") / F.col("total")).alias("share"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunlin.operators import logs as ops
 from dunlin.session import workspace
+from dunlin.sinks.partitions import read_partitioned
 from dunlin.sinks.writers import write_partitioned
 from dunlin.sources.tables import read_table
 
@@ -30,7 +31,7 @@ def partition_logs_by_day(raw: DataFrame, path: str) -> None:
 
 def read_logs_table(spark: SparkSession, path: str) -> DataFrame:
     """The day-partitioned log table; ``date`` stays a string and filters on it prune folders."""
-    return spark.read.schema(ops.LOGS_SCHEMA).parquet(path)
+    return read_partitioned(spark, path, ops.LOGS_SCHEMA, by=["date"])
 
 
 def load_logs_by_day(spark: SparkSession, table_dir: str) -> DataFrame:

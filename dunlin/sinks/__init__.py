@@ -7,6 +7,7 @@ from dunlin.sinks.writers import (
     write_partitioned,
 )
 from dunlin.sinks.keyed import read_keyed_table, upsert_table
+from dunlin.sinks.partitions import read_partitioned
 
 __all__ = [
     "compact_datasets",
@@ -14,5 +15,6 @@ __all__ = [
     "write_delimited",
     "write_partitioned",
     "read_keyed_table",
+    "read_partitioned",
     "upsert_table",
 ]

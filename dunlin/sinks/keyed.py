@@ -13,34 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dunlin.sinks import fs
+from dunlin.sinks.partitions import mark_empty, partition_columns, read_partitioned
 
 _VERSION_PREFIX = "v="
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = []
-    for name in fs.list_children(spark, path):
-        if name.startswith(_VERSION_PREFIX) and fs.exists(spark, f"{path}/{name}/_SUCCESS"):
-            found.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(found)
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path}/{_VERSION_PREFIX}{version:08d}"
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_keyed_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame | None:
     """The newest complete version at ``path``, or ``None`` if there is none yet."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return _read(spark, _version_path(path, versions[-1]), schema)
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a version with ``schema``, columns in schema order (partition columns included)."""
-    names = spark.createDataFrame([], schema).columns
-    return spark.read.schema(schema).parquet(path).select(*names)
+    newest = fs.newest_committed(spark, path, _VERSION_PREFIX)
+    return None if newest is None else read_partitioned(spark, newest, schema, partition_by)
 
 
 def upsert_table(
@@ -62,14 +43,14 @@ def upsert_table(
     """
     key = list(key)
     load = df.dropDuplicates(key)
-    current = None if replace else read_keyed_table(spark, path, schema)
+    current = None if replace else read_keyed_table(spark, path, schema, partition_by)
     merged = load if current is None else current.join(load.select(*key), key, "left_anti").unionByName(load)
 
-    versions = _versions(spark, path)
-    target = _version_path(path, (versions[-1] + 1) if versions else 1)
+    versions = fs.numbered_children(spark, path, _VERSION_PREFIX)
+    target = f"{path}/{_VERSION_PREFIX}{versions[0][0] + 1 if versions else 1:08d}"
     order = [*partition_by, *sort_by] or key
-    writer = merged.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
+    writer = mark_empty(merged, partition_by).repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_columns(partition_by))
     writer.parquet(target)
-    return _read(spark, target, schema)
+    return read_partitioned(spark, target, schema, partition_by)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.sinks.partitions import mark_empty, partition_columns
+
 
 def register_table(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL under ``name``, replacing an earlier definition."""
@@ -20,15 +22,16 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], spread: Seque
     The ``rebalance`` hint shuffles rows by ``by`` and lets adaptive execution split a large
     partition value over several tasks and merge small ones, so files come out near the advisory
     partition size with no extra sampling pass over the input. Rows are sorted by ``by`` and
-    ``spread`` within each file. Other partitions already at ``path`` are left untouched.
+    ``spread`` within each file. Other partitions already at ``path`` are left untouched. The columns
+    ``by`` are strings; ``read_partitioned`` reads the table back with its empty values.
     """
     keys = [*by, *spread]
     (
-        df.hint("rebalance", *by)
+        mark_empty(df, by).hint("rebalance", *by)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
+        .partitionBy(*partition_columns(by))
         .parquet(path)
     )
 

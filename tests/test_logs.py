@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from dunlin.operators import logs as ops
@@ -100,7 +102,7 @@ def test_day_partitions_overwrite_only_present_days(spark, raw, tmp_path):
     jobs.partition_logs_by_day(raw, path)
     assert sorted(map(tuple, jobs.read_logs_table(spark, path).collect()), key=str) == before
     plan = table.where("date = '20140101'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(date#\d+ = 20140101\)", plan)
 
 
 def python_sessions(times, gap):

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from dunlin.operators import movies as ops
@@ -56,7 +58,7 @@ def test_tables_and_queries_hand_case(spark, catalog, ratings, tmp_path):
     stats = ops.genre_rating_stats(rated, "Sci-Fi", 2000).first()
     assert tuple(stats) == (2.0, 3.0, 4.0)
     plan = by_genre.where("genre = 'Horror'")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(genre" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*\(genre#\d+ = Horror\)", plan)
 
 
 def test_reload_changes_nothing(spark, catalog, tmp_path):

@@ -4,6 +4,8 @@ import pytest
 
 from dunlin.sinks import register_table, write_delimited
 from dunlin.sinks.keyed import read_keyed_table, upsert_table
+from dunlin.sinks.partitions import read_partitioned
+from dunlin.sinks.writers import write_partitioned
 from dunlin.sources import read_articles, read_csv_with_header, read_edges, read_ip_regions, read_lines, read_users
 from dunlin.streaming.runner import start_stream
 
@@ -64,3 +66,18 @@ def test_stream_trigger_is_one_or_the_other(spark, tmp_path):
     df = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):
         start_stream(df, checkpoint=str(tmp_path / "c"), processing_time="1 second", available_now=True)
+
+
+def test_partitions_keep_empty_strings_and_nulls_apart(spark, tmp_path):
+    schema = "k long, part string, v string"
+    rows = [(1, "", "a"), (2, None, "b"), (3, "x", "c")]
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "partitioned")
+    for _ in range(2):
+        write_partitioned(df, path, by=["part"])
+        assert sorted(map(tuple, read_partitioned(spark, path, schema, ["part"]).collect())) == rows
+    keyed = str(tmp_path / "keyed")
+    for _ in range(2):
+        table = upsert_table(spark, df, keyed, ["k", "part"], schema, partition_by=["part"])
+    assert sorted(map(tuple, table.where("k <> 2").collect())) == [rows[0], rows[2]]
+    assert table.where("part = ''").count() == 1
