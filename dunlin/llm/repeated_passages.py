@@ -10,7 +10,9 @@ differ in the byte before them is a maximal repeat, and the scan gives its lengt
 occurrences. Each occurrence then learns the least document that has it.
 
 Texts are packed into slices, and every slice sends a bucket each distinct segment once. A passage
-with very many copies therefore arrives as one entry per slice.
+with very many copies therefore arrives as one entry per slice. Around a passage that many different
+texts quote, the segments differ and would still crowd under one hash. Such hashes are found by a
+count over all slices, and their passages are filed one by one under their own hash instead.
 """
 
 from __future__ import annotations
@@ -26,12 +28,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlin.llm.sketches import COUNTERS, count_levels
 from dunlin.llm.text_arrays import _BASE, _BYTE_VALUES, _INVERSE, Texts, mix, powers, running, slices, span_hashes, texts_of
 from dunlin.session import workspace
 
 GRAM = 20
 SLICE = 6 << 20
 BUCKET = 8 << 20
+# Different segments under one hash from which on their passages are filed one by one.
+CROWD = 1 << 14
 LAST = np.iinfo(np.int64).max
 
 
@@ -86,6 +91,44 @@ def find_segments(texts: Texts, width: int) -> Segments:
     return Segments(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("start", "count", "row", "value")))
 
 
+def distinct_segments(texts: Texts, segments: Segments, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first segment of each content, and which of these every segment equals."""
+    if not len(segments.start):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = span_hashes(texts.data, segments.start, segments.start + segments.count + width - 1)
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    return first, same
+
+
+def find_crowds(packed: DataFrame, width: int, crowd: int) -> np.ndarray | None:
+    """Marks of the hashes that ``crowd`` different segments share, or None if there are none.
+
+    Hashes share a fixed number of counters by their lower bits, so the marks can be broadcast for
+    any corpus. Once all counters are well filled, a crowd must also be eight times their mean.
+    """
+
+    def values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for offsets, data in zip(*batch.columns):
+            texts = Texts(expand(data.as_py(), np.uint8), expand(offsets.as_py(), np.int64))
+            segments = find_segments(texts, width)
+            yield segments.value[distinct_segments(texts, segments, width)[0]]
+
+    counts = np.exp2(count_levels(packed.select("offsets", "texts"), values) / np.float32(8)) - 1
+    marks = counts >= max(crowd, 8 * float(counts.mean(dtype=np.float64)))
+    return marks if marks.any() else None
+
+
+def file_singly(texts: Texts, segments: Segments, width: int, crowds: np.ndarray) -> Segments:
+    """Segments whose hash is not crowded, and every passage of the others under its own hash."""
+    crowded = crowds[segments.value & np.uint64(COUNTERS - 1)]
+    if not crowded.any():
+        return segments
+    many, rest = segments.take(crowded), segments.take(~crowded)
+    start = expand_ranges(many.start, many.count)
+    single = Segments(start, np.ones(len(start), np.int64), np.repeat(many.row, many.count), span_hashes(texts.data, start, start + width))
+    return Segments(*(np.concatenate([getattr(p, f) for p in (rest, single)]) for f in ("start", "count", "row", "value")))
+
+
 def suffix_order(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of the given suffixes, and the common prefix of each with the one before it."""
     words = []
@@ -181,10 +224,12 @@ def least_documents(data: np.ndarray, count: np.ndarray, value: np.ndarray, docu
 class _Slice:
     """One row of packed documents, with its segments."""
 
-    def __init__(self, row: dict, width: int, buckets: int) -> None:
+    def __init__(self, row: dict, width: int, buckets: int, crowds: np.ndarray | None) -> None:
         self.texts = Texts(expand(row["texts"], np.uint8), expand(row["offsets"], np.int64))
         self.keys = expand(row["keys"], np.int64)
         self.segments = find_segments(self.texts, width)
+        if crowds is not None:
+            self.segments = file_singly(self.texts, self.segments, width, crowds)
         self.width, self.buckets = width, buckets
         self.values, self.of = np.unique(self.segments.value, return_inverse=True)
         self.values_bucket = (self.values % np.uint64(buckets)).astype(np.int64)
@@ -210,8 +255,7 @@ class _Slice:
 
     def distinct(self, found: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One segment for each content, sorted by bucket, their buckets, and which one each segment equals."""
-        hashes = span_hashes(self.texts.data, found.start, found.start + found.count + self.width - 1) if len(found.start) else found.value
-        _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        first, same = distinct_segments(self.texts, found, self.width)
         bucket = (found.value[first] % np.uint64(self.buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
@@ -219,13 +263,6 @@ class _Slice:
         return first[order], bucket[order], place[same]
 
 
-def _each_slice(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[tuple[dict, _Slice]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            yield row, _Slice(row, width, buckets)
-
-
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = list(zip(*rows)) if rows else [[] for _ in schema]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -260,12 +297,15 @@ def pack_slices(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "slice long, bytes long, keys binary, offsets binary, texts binary")
 
 
-def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text", with_text: bool = True) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text", with_text: bool = True, crowd: int = CROWD
+) -> DataFrame:
     """``key, n_bytes, n_removed, n_spans, kept_sha256`` and the bytes that stay, per document.
 
     Removed is every byte covered by a string of ``width`` bytes that also starts in a document with
     a smaller key. Null text is empty. A null key is larger than any other, and documents with equal
-    keys do not remove anything from each other. Other columns are not returned.
+    keys do not remove anything from each other. Other columns are not returned. ``crowd`` changes
+    how the work is spread, not the result.
     """
     if width <= GRAM:
         raise ValueError(f"width must be over {GRAM} bytes")
@@ -275,10 +315,18 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
     packed = spark.read.parquet(f"{folder}/slices")
     total = packed.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, -(-total // BUCKET))
+    crowds = find_crowds(packed, width, crowd)
+    shared = None if crowds is None else spark.sparkContext.broadcast(crowds)
+
+    def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Slice]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                yield row, _Slice(row, width, buckets, shared and shared.value)
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("hashes", pa.binary())])
-        for row, one in _each_slice(batches, width, buckets):
+        for row, one in each_slice(batches):
             hashes = (one.values[one.by_bucket] >> np.uint64(32)).astype(np.uint32)
             yield _batch([(b, row["slice"], hashes[i:j].tobytes()) for b, i, j in one.bucket_parts(one.values_bucket[one.by_bucket])], schema)
 
@@ -295,7 +343,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
 
     def send_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("counts", pa.binary()), ("hashes", pa.binary()), ("least", pa.binary()), ("texts", pa.binary())])
-        for row, one in _each_slice(batches, width, buckets):
+        for row, one in each_slice(batches):
             found = one.repeated(row["marks"] or [])
             first, bucket, same = one.distinct(found)
             least = np.full(len(first), LAST)
@@ -332,7 +380,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, key: str = "doc_id", text:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [(key, pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
         schema = pa.schema(kinds + [("kept", pa.binary())] * with_text)
-        for row, one in _each_slice(batches, width, buckets):
+        for row, one in each_slice(batches):
             found, texts = one.repeated(row["marks"] or []), one.texts
             first, _, same = one.distinct(found)
             parts = sorted(row["known"] or [], key=lambda k: k["bucket"])

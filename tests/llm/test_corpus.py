@@ -62,7 +62,8 @@ def plain(docs):
     return [(r.doc_id, r.text or "") for r in docs.collect()]
 
 
-def test_repeated_passages_match_brute_force(docs):
+@pytest.mark.parametrize("crowd", [1 << 14, 2])
+def test_repeated_passages_match_brute_force(docs, crowd):
     rows = [(d, t.encode()) for d, t in plain(docs)]
     least = {}
     for d, t in sorted(rows, key=lambda r: (r[0] is None, r[0])):
@@ -77,7 +78,7 @@ def test_repeated_passages_match_brute_force(docs):
                 gone[i : i + 50] = [True] * 50
         kept = bytes(b for b, g in zip(t, gone) if not g)
         want.append((str(d), len(t), sum(gone), hashlib.sha256(kept).hexdigest(), kept))
-    found = [(str(r.doc_id), r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept)) for r in remove_repeats(docs).collect()]
+    found = [(str(r.doc_id), r.n_bytes, r.n_removed, r.kept_sha256, bytes(r.kept)) for r in remove_repeats(docs, crowd=crowd).collect()]
     assert sorted(found) == sorted(want)
 
 
