@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -50,28 +50,44 @@ def expand(packed: bytes, kind: type) -> np.ndarray:
 
 @dataclass
 class Segments:
-    """Runs of passages: first byte, number of passages, document row and the hash they are filed under."""
+    """Runs of passages: first byte, number of passages, document row, the hash they are filed under, and the hash of their bytes."""
 
     start: np.ndarray
     count: np.ndarray
     row: np.ndarray
     value: np.ndarray
+    content: np.ndarray
 
     def take(self, which: np.ndarray) -> Segments:
-        return Segments(self.start[which], self.count[which], self.row[which], self.value[which])
+        return Segments(self.start[which], self.count[which], self.row[which], self.value[which], self.content[which])
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first segment of each content, and which of these every segment equals."""
+        _, first, same = np.unique(self.content, return_index=True, return_inverse=True)
+        return first, same
 
-def find_segments(texts: Texts, width: int) -> Segments:
-    """Segments of all passages, none longer than twice ``width``."""
+
+def expand_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``start[i], start[i] + 1, ...``, ``count[i]`` numbers for each i, in a row."""
+    ends = np.cumsum(count)
+    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + count, count)
+
+
+def find_segments(texts: Texts, width: int, crowds: np.ndarray | None = None) -> Segments:
+    """Segments of all passages, none longer than twice ``width``.
+
+    Passages whose hash is marked in ``crowds`` are segments of their own, filed under their own hash.
+    """
     parts = []
     for a, b in slices(texts, 1 << 20):
         part = texts.rows(a, b)
         n = len(part.data) - width + 1
         if n <= 0:
             continue
+        inverse = powers(_INVERSE, len(part.data) + 1)
         total = np.zeros(len(part.data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[part.data] * powers(_BASE, len(part.data)), out=total[1:])
-        least = mix((total[GRAM:] - total[:-GRAM]) * powers(_INVERSE, len(part.data) + 1)[: len(total) - GRAM])
+        least = mix((total[GRAM:] - total[:-GRAM]) * inverse[: len(total) - GRAM])
         span, have = width - GRAM + 1, 1
         while have < span:
             step = min(have, span - have)
@@ -85,19 +101,18 @@ def find_segments(texts: Texts, width: int) -> Segments:
         since = np.arange(n) - np.repeat(place, np.diff(np.append(place, n)))
         start = np.flatnonzero(inside & (since % span == 0))
         stop = np.flatnonzero(inside & np.append((since % span == span - 1)[:-1] | new[1:] | ~inside[1:], True))
-        parts.append(Segments(start + texts.offsets[a], stop - start + 1, row[start] + a, least[start]))
+        count, value = stop - start + 1, least[start]
+        if crowds is not None:
+            crowded = crowds[value & np.uint64(COUNTERS - 1)]
+            single = expand_ranges(start[crowded], count[crowded])
+            own = mix((total[single + width] - total[single]) * inverse[single])
+            start, value = np.concatenate([start[~crowded], single]), np.concatenate([value[~crowded], own])
+            count = np.concatenate([count[~crowded], np.ones(len(single), np.int64)])
+        content = mix((total[start + count + width - 1] - total[start]) * inverse[start])
+        parts.append(Segments(start + texts.offsets[a], count, row[start] + a, value, content))
     if not parts:
-        return Segments(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64)))
-    return Segments(*(np.concatenate([getattr(p, f) for p in parts]) for f in ("start", "count", "row", "value")))
-
-
-def distinct_segments(texts: Texts, segments: Segments, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first segment of each content, and which of these every segment equals."""
-    if not len(segments.start):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = span_hashes(texts.data, segments.start, segments.start + segments.count + width - 1)
-    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-    return first, same
+        return Segments(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64)))
+    return Segments(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(Segments)))
 
 
 def find_crowds(packed: DataFrame, width: int, crowd: int) -> np.ndarray | None:
@@ -111,24 +126,13 @@ def find_crowds(packed: DataFrame, width: int, crowd: int) -> np.ndarray | None:
         for offsets, data in zip(*batch.columns):
             texts = Texts(expand(data.as_py(), np.uint8), expand(offsets.as_py(), np.int64))
             segments = find_segments(texts, width)
-            yield segments.value[distinct_segments(texts, segments, width)[0]]
+            yield segments.value[segments.distinct()[0]]
 
     counts = np.exp2(count_levels(packed.select("offsets", "texts"), values) / np.float32(8)) - 1
     marks = counts >= max(crowd, 8 * float(counts.mean(dtype=np.float64)))
     return marks if marks.any() else None
 
 
-def file_singly(texts: Texts, segments: Segments, width: int, crowds: np.ndarray) -> Segments:
-    """Segments whose hash is not crowded, and every passage of the others under its own hash."""
-    crowded = crowds[segments.value & np.uint64(COUNTERS - 1)]
-    if not crowded.any():
-        return segments
-    many, rest = segments.take(crowded), segments.take(~crowded)
-    start = expand_ranges(many.start, many.count)
-    single = Segments(start, np.ones(len(start), np.int64), np.repeat(many.row, many.count), span_hashes(texts.data, start, start + width))
-    return Segments(*(np.concatenate([getattr(p, f) for p in (rest, single)]) for f in ("start", "count", "row", "value")))
-
-
 def suffix_order(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of the given suffixes, and the common prefix of each with the one before it."""
     words = []
@@ -184,12 +188,6 @@ def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> np.nd
     return np.array(found, np.int64).reshape(-1, 3)
 
 
-def expand_ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """``start[i], start[i] + 1, ...``, ``count[i]`` numbers for each i, in a row."""
-    ends = np.cumsum(count)
-    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + count, count)
-
-
 def least_documents(data: np.ndarray, count: np.ndarray, value: np.ndarray, document: np.ndarray, width: int) -> np.ndarray:
     """For every passage of the segments in ``data``, the least document that holds it."""
     start = running(count + width - 1)
@@ -227,10 +225,8 @@ class _Slice:
     def __init__(self, row: dict, width: int, buckets: int, crowds: np.ndarray | None) -> None:
         self.texts = Texts(expand(row["texts"], np.uint8), expand(row["offsets"], np.int64))
         self.keys = expand(row["keys"], np.int64)
-        self.segments = find_segments(self.texts, width)
-        if crowds is not None:
-            self.segments = file_singly(self.texts, self.segments, width, crowds)
-        self.width, self.buckets = width, buckets
+        self.segments = find_segments(self.texts, width, crowds)
+        self.buckets = buckets
         self.values, self.of = np.unique(self.segments.value, return_inverse=True)
         self.values_bucket = (self.values % np.uint64(buckets)).astype(np.int64)
         self.by_bucket = np.argsort(self.values_bucket, kind="stable")
@@ -255,7 +251,7 @@ class _Slice:
 
     def distinct(self, found: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One segment for each content, sorted by bucket, their buckets, and which one each segment equals."""
-        first, same = distinct_segments(self.texts, found, self.width)
+        first, same = found.distinct()
         bucket = (found.value[first] % np.uint64(self.buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.int64)
