@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dunlin.operators.components import connected_components
 from dunlin.operators.ranking import top_k
 
 
@@ -95,21 +96,14 @@ def reciprocal_follows(edges: DataFrame) -> DataFrame:
     )
 
 
-# Frontiers up to this many vertices (8 bytes each) are broadcast to the edge scan.
-BROADCAST_FRONTIER_ROWS = 5_000_000
-
-
 class HopSearch:
     """Breadth-first search over a fixed edge set.
 
     Edges are deduplicated and persisted once. Self-loops are kept: they never shorten a path,
     but a walk of at least ``min_hops`` edges may use one. They stay spread by the whole
-    (src, dst) pair, so a source with a huge number of edges does not fill one partition. A
-    frontier whose observed size is below ``BROADCAST_FRONTIER_ROWS`` is broadcast to the edge
-    scan, so those hops move no edges at all; a larger one is joined by shuffle, where adaptive
-    execution splits a hot source's partition. Each level is
+    (src, dst) pair, so a source with a huge number of edges does not fill one partition. Each level is
     written as Parquet under ``folder`` (``hops=<n>``) before the next is computed: that cuts the
-    lineage, gives adaptive execution exact sizes for the next join, and the folder read as a
+    lineage, gives Spark exact sizes to choose the next join by, and the folder read as a
     whole is the visited set (and the final distances) in one scan.
     """
 
@@ -127,10 +121,8 @@ class HopSearch:
         ids = [int(v) for v in ids]
         return self.spark.range(1).select(F.explode(F.array(*[F.lit(v).cast("long") for v in ids])).alias("vertex"))
 
-    def step(self, frontier: DataFrame, size: int | None = None) -> DataFrame:
-        """Distinct vertices one edge away from ``frontier`` (of ``size`` rows, when known)."""
-        if size is not None and size <= BROADCAST_FRONTIER_ROWS:
-            frontier = F.broadcast(frontier)
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """Distinct vertices one edge away from ``frontier``."""
         return (
             frontier.join(self.edges, frontier["vertex"] == self.edges["src"])
             .select(F.col("dst").alias("vertex"))
@@ -164,7 +156,7 @@ class HopSearch:
             if hit or (max_hops is not None and hops - start >= max_hops):
                 return
             visited = self.spark.read.schema("vertex long").parquet(root)
-            step = self.step(frontier, size).join(visited, "vertex", "left_anti")
+            step = self.step(frontier).join(visited, "vertex", "left_anti")
             hops += 1
             frontier, size, hit = self._write(step, f"{root}/hops={hops}", target)
 
@@ -179,9 +171,9 @@ class HopSearch:
         if max_hops is not None and max_hops < min_hops:
             return None
         self._walks += 1
-        frontier, size = self._vertices([source]), 1
+        frontier = self._vertices([source])
         for i in range(min_hops):
-            frontier, size, _ = self._write(self.step(frontier, size), f"{self.folder}/walk-{self._walks}-{i + 1}")
+            frontier, size, _ = self._write(self.step(frontier), f"{self.folder}/walk-{self._walks}-{i + 1}")
             if not size:
                 return None
         for hops, _, hit in self.levels(frontier, start=min_hops, target=target, max_hops=None if max_hops is None else max_hops - min_hops):
@@ -195,3 +187,41 @@ class HopSearch:
             pass
         root = f"{self.folder}/search-{self._runs}"
         return self.spark.read.schema("vertex long, hops int").parquet(root)
+
+
+def follow_components(edges: DataFrame) -> DataFrame:
+    """``vertex, component, size``: vertices joined by edges in any direction, named by the least one."""
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    roots = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    placed = vertices.join(roots, vertices["vertex"] == roots["node"], "left").select("vertex", F.coalesce("root", "vertex").alias("component"))
+    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return placed.join(sizes, "component").select("vertex", "component", "size")
+
+
+def pagerank(edges: DataFrame, folder: str, damping: float = 0.85, precision: float = 0.001) -> DataFrame:
+    """``vertex, score`` of every vertex on an edge between two different ones; repeats count once.
+
+    The score of a vertex without outgoing edges is spread over all vertices. Each turn is written
+    under ``folder``, which cuts the lineage; the mass to spread and the largest relative change are
+    observed on the way. It stops when no score changes by more than ``precision``.
+    """
+    spark = edges.sparkSession
+    distinct_edges(edges.where("src <> dst")).select("src", "dst").write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    ends = links.select(F.col("src").alias("vertex"), F.lit(1).alias("out")).union(links.select("dst", F.lit(0)))
+    ends.groupBy("vertex").agg(F.sum("out").alias("out")).write.parquet(f"{folder}/vertices")
+    vertices = spark.read.parquet(f"{folder}/vertices")
+    n, ends_here = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("out") == 0)).first()
+    scores, turn = vertices.withColumn("score", F.lit(1.0 / max(n, 1))), 0
+    spread, change = ends_here / max(n, 1), 1.0
+    while n and change > precision:
+        given = scores.where("out > 0").select(F.col("vertex").alias("src"), (F.col("score") / F.col("out")).alias("part"))
+        received = links.join(given, "src").groupBy(F.col("dst").alias("vertex")).agg(F.sum("part").alias("received"))
+        new = F.lit((1 - damping + damping * spread) / n) + damping * F.coalesce("received", F.lit(0.0))
+        moved = scores.join(received, "vertex", "left").select("vertex", "out", new.alias("score"), F.abs(new / F.col("score") - 1).alias("change"))
+        seen = Observation()
+        observed = moved.observe(seen, F.sum(F.when(F.col("out") == 0, F.col("score")).otherwise(0.0)).alias("spread"), F.max("change").alias("change"))
+        observed.drop("change").write.parquet(f"{folder}/turn-{turn}")
+        spread, change = seen.get["spread"], seen.get["change"]
+        scores, turn = spark.read.parquet(f"{folder}/turn-{turn}"), turn + 1
+    return scores.select("vertex", "score")

@@ -255,3 +255,17 @@ def daily_agent_share(logs: DataFrame) -> DataFrame:
     )
     days = counts.groupBy("date").agg(F.sum("cnt").alias("total"))
     return counts.join(days, "date").select("date", "user_agent", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
+
+
+def visitor_retention(logs: DataFrame) -> DataFrame:
+    """Per day of a visitor's first request and days since: visitors who came, and their share of the cohort.
+
+    Rows without an IP or a valid calendar day are left out. An IP's distinct days are few, however
+    many requests it makes, and are reduced before the shuffle.
+    """
+    day = F.when(F.col("date").rlike("^[0-9]{8}$"), F.try_to_date(F.col("date"), "yyyyMMdd"))
+    seen = logs.select("ip", day.alias("day")).where("ip is not null and day is not null")
+    visits = seen.groupBy("ip").agg(F.collect_set("day").alias("all")).select(F.array_min("all").alias("first_day"), F.explode("all").alias("day"))
+    counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days")).agg(F.count(F.lit(1)).alias("visitors"))
+    cohorts = counts.where("days = 0").select("first_day", F.col("visitors").alias("cohort"))
+    return counts.join(cohorts, "first_day").withColumn("share", F.col("visitors") / F.col("cohort"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dunlin.functions.fence import select_once
 from dunlin.functions.text import adjacent_pairs, anchored_followers, words
-from dunlin.operators.ranking import top_k
+from dunlin.operators.ranking import top_k, top_k_per_group
 from dunlin.session import workspace
 from dunlin.sinks.writers import materialize
 
@@ -134,3 +134,18 @@ def collocations(terms: DataFrame, min_count: int = 500, k: int = 39, pair_total
         F.round(npmi, 3).alias("npmi"),
     )
     return top_k(result, [F.desc_nulls_last("npmi"), F.asc("bigram")], k)
+
+
+def article_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each article with the highest ``cnt * ln(N / df)``.
+
+    ``counts`` has ``article_id, word, cnt``, one row per pair, and is read three times. ``df`` is the
+    number of articles with the word, ``N`` that of all articles in ``counts``.
+    """
+    frequency = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # One row, attached to every word.
+    total = counts.agg(F.count_distinct("article_id").alias("n"))
+    weights = frequency.crossJoin(F.broadcast(total)).select("word", F.log(F.col("n") / F.col("df")).alias("weight"))
+    scored = counts.join(weights, "word").select("article_id", "word", "cnt", F.round(F.col("cnt") * F.col("weight"), 6).alias("score"))
+    ranked = top_k_per_group(scored, ["article_id"], [F.desc("score"), F.asc("word")], k)
+    return ranked.select("article_id", "rank", "word", "cnt", "score")

@@ -100,3 +100,13 @@ SELECT x.src AS vertex, count(*) AS following,
 FROM e x LEFT JOIN e y ON y.src = x.dst AND y.dst = x.src
 GROUP BY x.src
 """
+
+
+def follow_components(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Separate communities: users linked by follows in any direction."""
+    return ops.follow_components(_edges(spark, table_dir))
+
+
+def follow_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Influence of every user: being followed by influential users counts more."""
+    return ops.pagerank(_edges(spark, table_dir), workspace(spark, "follow_pagerank"))

@@ -225,3 +225,18 @@ FROM ({PARSED_LOGS_SQL}) WHERE date IS NOT NULL AND user_agent IS NOT NULL GROUP
 def visit_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sessions (30-minute inactivity gap per IP) and the IPs starting them, per day."""
     return ops.sessions_per_day(ops.request_times(read_table(spark, table_dir, "access_log")), gap_seconds=1800)
+
+
+def visitor_retention(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many new visitors of each day come back, and after how many days."""
+    return ops.visitor_retention(parsed_logs(spark, table_dir))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT ip, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day FROM ({PARSED_LOGS_SQL})
+           WHERE ip IS NOT NULL AND regexp_matches(date, '^[0-9]{{8}}$')),
+     f AS (SELECT ip, min(day) AS first_day FROM v GROUP BY ip),
+     c AS (SELECT first_day, count(*) AS cohort FROM f WHERE first_day IS NOT NULL GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days, count(*) AS visitors, cohort, count(*) / cohort AS share
+FROM v JOIN f USING (ip) JOIN c USING (first_day) WHERE day IS NOT NULL GROUP BY first_day, day, cohort
+"""

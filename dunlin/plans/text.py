@@ -131,3 +131,11 @@ GROUP BY 1 ORDER BY bigram LIMIT 1000
 
 ANCHORED_BIGRAM_COUNTS_SQL = _anchored_sql(False)
 ANCHORED_BIGRAM_WHOLE_WORD_SQL = _anchored_sql(True)
+
+
+def article_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most characteristic words of every article; rows with one id are one article."""
+    articles = read_table(spark, table_dir, "articles").select("article_id", "text").distinct()
+    tokens = ops.article_tokens(articles, read_table(spark, table_dir, "stop_words"))
+    counts = tokens.select("article_id", F.explode("tokens").alias("word")).groupBy("article_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return ops.article_keywords(materialize(spark, counts, workspace(spark, "article_keywords")), k=10)

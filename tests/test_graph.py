@@ -92,3 +92,32 @@ def test_search_against_python_bfs(spark, data_root, which):
 def test_graph_jobs_match_reference_sql(spark, data_root, job, sql, which):
     table_dir = f"{data_root}/{which}"
     assert_same_rows(job(spark, table_dir), duck(table_dir), sql)
+
+
+def test_components_and_ranks_against_python(spark, sf_tiny, tmp_path):
+    edges = {(r.src, r.dst) for r in ops.follow_edges(spark.read.parquet(f"{sf_tiny}/follow_edges.parquet")).collect()}
+    edges |= {(-5, -5), (-7, -8), (-8, -9)}
+    frame = spark.createDataFrame(sorted(edges) * 2, "src long, dst long")
+    both = collections.defaultdict(set)
+    for a, b in edges:
+        both[a].add(b)
+        both[b].add(a)
+    want = {}
+    for v in sorted(both):
+        if v not in want:
+            members = bfs(both, [v])
+            want |= {m: (v, len(members)) for m in members}
+    assert {r.vertex: (r.component, r["size"]) for r in ops.follow_components(frame).collect()} == want
+
+    plain = {(a, b) for a, b in edges if a != b}
+    out = collections.Counter(a for a, _ in plain)
+    n = len({v for e in plain for v in e})
+    score = {v: 1 / n for e in plain for v in e}
+    for _ in range(200):
+        rest = (0.15 + 0.85 * sum(s for v, s in score.items() if not out[v])) / n
+        new = dict.fromkeys(score, rest)
+        for a, b in plain:
+            new[b] += 0.85 * score[a] / out[a]
+        score = new
+    got = {r.vertex: r.score for r in ops.pagerank(frame, str(tmp_path / "ranks")).collect()}
+    assert got == {v: pytest.approx(s, rel=0.01) for v, s in score.items()}

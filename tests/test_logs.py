@@ -142,3 +142,9 @@ def test_sessions_hand_case(spark):
     times = spark.createDataFrame([("a", base + dt.timedelta(minutes=m)) for m in minutes] + [("b", base)], "ip string, ts timestamp")
     got = {r.date: (r.sessions, r.visitors) for r in ops.sessions_per_day(times).collect()}
     assert got == {"20140101": (2, 2), "20140102": (1, 1)}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_retention_matches_reference_sql(spark, data_root, which):
+    table_dir = f"{data_root}/{which}"
+    assert_same_rows(jobs.visitor_retention(spark, table_dir), duck(table_dir), jobs.VISITOR_RETENTION_SQL)

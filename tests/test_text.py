@@ -1,3 +1,6 @@
+import collections
+import math
+
 import pytest
 
 from dunlin.operators import text as ops
@@ -60,3 +63,20 @@ def test_large_stop_list_takes_join_path(spark, monkeypatch, stop):
 def test_text_jobs_match_reference_sql(spark, data_root, job, sql, which):
     table_dir = f"{data_root}/{which}"
     assert_same_rows(job(spark, table_dir), duck(table_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_keywords_against_python(spark, data_root, which):
+    table_dir = f"{data_root}/{which}"
+    rows = spark.read.parquet(f"{table_dir}/articles.parquet").select("article_id", "text").distinct()
+    counts = collections.defaultdict(collections.Counter)
+    for r in ops.article_tokens(rows, spark.read.parquet(f"{table_dir}/stop_words.parquet")).collect():
+        counts[r.article_id].update(r.tokens)
+    counts = {a: c for a, c in counts.items() if c}
+    df = collections.Counter(w for c in counts.values() for w in c)
+    want = {}
+    for a, c in counts.items():
+        best = sorted((-round(n * math.log(len(counts) / df[w]), 6), w, n) for w, n in c.items())[:10]
+        want |= {(a, i): (w, n, pytest.approx(-s, abs=2e-6)) for i, (s, w, n) in enumerate(best, 1)}
+    got = {(r.article_id, r["rank"]): (r.word, r.cnt, r.score) for r in jobs.article_keywords(spark, table_dir).collect()}
+    assert got == want
