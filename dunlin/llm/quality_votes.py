@@ -1,14 +1,16 @@
 """Quality scores by the votes of the most similar labelled documents.
 
-Documents are described by the shapes of their words: letters by case, digits, and punctuation as it
-is, in pairs of neighbours, with repeated words marked. A latent-semantic projection, fitted on a
-bounded number of labelled documents, turns these counts into short vectors. The labelled vectors
+Documents are described by their words and by the shapes of these: letters by case, digits, and
+punctuation as it is, in pairs of neighbours, with repeated words marked. A word weighs more the
+fewer documents have it and the more its documents differ in label from the others. A latent-semantic
+projection, fitted on a bounded number of labelled documents, turns these counts into short vectors. The labelled vectors
 are broadcast, every document is compared with all of them, and the labels of the nearest are
 averaged with their cosine similarity as weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.llm.text_arrays import Texts, find_words, joined_hashes, map_batches, running, slices, span_hashes, texts_of
+from dunlin.llm.text_arrays import LOWER, Texts, byte_table, find_words, joined_hashes, map_batches, running, slices, span_hashes, texts_of
 
 FEATURES = 1024
+# Words are told apart by 16 bits of their hash.
+WORD_FEATURES = 1 << 16
+# Word features that are held as a full matrix at a time.
+WORD_BLOCK = 1 << 12
 REPEATED = np.uint64(0x2545F4914F6CDD1D)
 
 _SHAPE = np.arange(256, dtype=np.uint8)
@@ -27,6 +33,8 @@ _SHAPE[128:] = ord("a")
 _SHAPE[65:91] = ord("A")
 _SHAPE[48:58] = ord("0")
 
+_LETTERS = byte_table([b for b in range(256) if b >= 128 or chr(b).isalnum()])
+
 
 def shape_counts(texts: Texts) -> np.ndarray:
     """One row of feature counts per text, damped and scaled to length 1."""
@@ -52,20 +60,61 @@ def shape_counts(texts: Texts) -> np.ndarray:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
+def word_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and damped count of the words of each text, by row, then feature."""
+    lowered = Texts(LOWER[texts.data], texts.offsets)
+    words = find_words(lowered, _LETTERS)
+    feature = (span_hashes(lowered.data, words.start, words.end) % np.uint64(WORD_FEATURES)).astype(np.int64)
+    found, counts = np.unique(words.rows() * WORD_FEATURES + feature, return_counts=True)
+    return found // WORD_FEATURES, found % WORD_FEATURES, np.sqrt(counts).astype(np.float32)
+
+
+def word_weights(row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Inverse document frequency times the standard score of the difference between the labels."""
+    n, ones = len(labels), labels.sum()
+    having = np.bincount(feature, minlength=WORD_FEATURES)
+    if not 0 < ones < n:
+        return np.zeros(WORD_FEATURES, np.float32)
+    having_one = np.bincount(feature, labels[row], WORD_FEATURES)
+    one, zero = (having_one + 0.5) / (ones + 1), (having - having_one + 0.5) / (n - ones + 1)
+    share = (one * ones + zero * (n - ones)) / n
+    score = np.abs(one - zero) / np.sqrt(share * (1 - share) * (1 / ones + 1 / (n - ones)))
+    return (np.log((1 + n) / (1 + having)) * score).astype(np.float32)
+
+
+def _weighted(row: np.ndarray, feature: np.ndarray, counts: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Weighted counts, each row scaled to length 1."""
+    values = counts * weights[feature]
+    length = np.sqrt(np.bincount(row, values * values, n))
+    return (values / np.maximum(length, 1e-9)[row]).astype(np.float32)
+
+
 @dataclass
 class VotingModel:
-    """Projection to latent dimensions, and the vectors and labels that vote."""
+    """Weights of words, projections to latent dimensions, and the vectors and labels that vote."""
 
+    weights: np.ndarray
+    word_projection: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
-        """Weighted share of label 1 among the nearest vectors of each row."""
+    def project(self, texts: Texts) -> np.ndarray:
+        """The latent vector of each text, of length 1."""
+        row, feature, counts = word_counts(texts)
+        values = _weighted(row, feature, counts, self.weights, len(texts))
+        out = shape_counts(texts) @ self.projection
+        if len(row):
+            first = np.flatnonzero(np.diff(row, prepend=-1))
+            out[row[first]] += np.add.reduceat(self.word_projection[feature] * values[:, None], first)
+        return _unit(out)
+
+    def score(self, texts: Texts) -> np.ndarray:
+        """Weighted share of label 1 among the nearest vectors of each text."""
         if not len(self.labels):
-            return np.full(len(counts), 0.5)
-        near = _unit(counts @ self.projection) @ self.vectors.T
+            return np.full(len(texts), 0.5)
+        near = self.project(texts) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-near, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(near, nearest, axis=1), 0)
@@ -99,16 +148,47 @@ def fit_votes(labelled: DataFrame, text: str = "text", label: str = "label", per
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         texts = texts_of(batch.column(0))
-        return {"counts": [c.tobytes() for a, b in slices(texts) for c in shape_counts(texts.rows(a, b))]}
-
-    found = map_batches(chosen, run, "counts binary", drop=("text",)).collect()
-    found.sort(key=lambda r: (r["counts"], r["label"]))
+        out: dict[str, list] = {"shapes": [], "words": [], "counts": []}
+        for a, b in slices(texts):
+            part = texts.rows(a, b)
+            row, feature, counts = word_counts(part)
+            ends = np.searchsorted(row, np.arange(len(part) + 1))
+            out["shapes"] += [c.tobytes() for c in shape_counts(part)]
+            out["words"] += [feature[i:j].astype(np.uint16).tobytes() for i, j in zip(ends, ends[1:])]
+            out["counts"] += [counts[i:j].tobytes() for i, j in zip(ends, ends[1:])]
+        return out
+
+    found = map_batches(chosen, run, "shapes binary, words binary, counts binary", drop=("text",)).collect()
+    found.sort(key=lambda r: (r["shapes"], r["words"], r["counts"], r["label"]))
+    labels = np.array([r["label"] for r in found], float)
     if not found:
-        return VotingModel(np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
-    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in found])
-    _, _, axes = np.linalg.svd(counts, full_matrices=False)
-    projection = np.ascontiguousarray(axes[:dimensions].T)
-    return VotingModel(projection, _unit(counts @ projection), np.array([r["label"] for r in found], float), neighbours)
+        return VotingModel(np.zeros(WORD_FEATURES, np.float32), np.zeros((WORD_FEATURES, 1), np.float32), np.zeros((FEATURES, 1), np.float32), np.zeros((0, 1), np.float32), labels, neighbours)
+    shapes = np.stack([np.frombuffer(r["shapes"], np.float32) for r in found])
+    row = np.repeat(np.arange(len(found)), [len(r["words"]) // 2 for r in found])
+    feature = np.frombuffer(b"".join(r["words"] for r in found), np.uint16)
+    counts = np.frombuffer(b"".join(r["counts"] for r in found), np.float32)
+    weights = word_weights(row, feature, labels)
+    values = _weighted(row, feature, counts, weights, len(found))
+    order = np.argsort(feature, kind="stable")
+    row, feature, values = row[order], feature[order].astype(np.int64), values[order]
+
+    def blocks() -> Iterator[tuple[int, np.ndarray]]:
+        for low in range(0, WORD_FEATURES, WORD_BLOCK):
+            a, b = np.searchsorted(feature, [low, low + WORD_BLOCK])
+            block = np.zeros((len(found), WORD_BLOCK), np.float32)
+            block[row[a:b], feature[a:b] - low] = values[a:b]
+            yield low, block
+
+    # The axes of the joined counts, from the products of all pairs of documents.
+    products = (shapes @ shapes.T).astype(float)
+    for _, block in blocks():
+        products += block @ block.T
+    sizes, axes = np.linalg.eigh(products)
+    strong = np.flatnonzero(sizes > 1e-6 * max(sizes[-1], 1e-9))[-dimensions:]
+    axes = (axes[:, strong] / np.sqrt(sizes[strong])).astype(np.float32)
+    word_projection = np.concatenate([block.T @ axes for _, block in blocks()])
+    vectors = _unit((products @ axes).astype(np.float32))
+    return VotingModel(weights, word_projection, shapes.T @ axes, vectors, labels, neighbours)
 
 
 def vote_quality(docs: DataFrame, model: VotingModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
@@ -124,7 +204,7 @@ def vote_quality(docs: DataFrame, model: VotingModel, text: str = "text", thresh
         scores = [np.zeros(0)]
         for a, b in slices(texts):
             for i in range(a, b, 1000):
-                scores.append(shared.value.score(shape_counts(texts.rows(i, min(i + 1000, b)))))
+                scores.append(shared.value.score(texts.rows(i, min(i + 1000, b))))
         score = np.concatenate(scores).astype(float)
         return {"score": score, "predicted": (score >= threshold).astype(np.int32)}
 

@@ -172,6 +172,17 @@ def test_languages_and_votes_learn(spark):
     assert np.mean([votes[i].predicted == rows[i][3] for i in range(200, 300)]) > 0.95 and 0 <= votes[900].score <= 1
 
 
+def test_votes_tell_texts_apart_by_a_word(spark):
+    # Made-up texts of one form: only the word in the middle says which are poor.
+    rows = []
+    for i in range(400):
+        word = random.Random(i).choice([["nasty", "vile", "awful"], ["kindly", "fair", "lovely"]][i % 2])
+        rows.append((i, f"{sentence(i, 20)} {word} {sentence(-i - 1, 20)}", i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    votes = vote_quality(docs.where("doc_id >= 300"), fit_votes(docs.where("doc_id < 300")), threshold=0.5).collect()
+    assert np.mean([v.predicted == v.label for v in votes]) > 0.95
+
+
 def test_personal_data_and_its_repeats(spark):
     # All contact data here is made up for the test.
     text = "Call +1 (555) 010-9999 or mail jo.doe7@mail.example.com. Again: (555) 010-9999, ask for jo.doe7 at 10.0.0.300 or 10.0.0.3"
