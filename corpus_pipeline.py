@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.llm import queries
-from dunlin.llm.decontamination import find_benchmark_text
+from dunlin.llm.decontamination import find_benchmark_text, holds_passage
 from dunlin.llm.line_quality import clean_lines
 from dunlin.llm.mixing import mix_sources
 from dunlin.llm.shingle_join import similar_groups
@@ -41,9 +41,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Remove documents that hold a passage of a benchmark item."""
+    """Remove documents that hold a passage of the benchmark; a short answer alone is none."""
     benchmark = spark.read.parquet(table_path(table_dir, "benchmark"))
-    return find_benchmark_text(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    return find_benchmark_text(docs, benchmark).where(~holds_passage()).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ _FOLD = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in ran
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
-HITS = "n_words long, n_hit long, items array<string>, hits array<struct<start:int,end:int>>"
+HITS = "n_words long, n_hit long, items array<string>, hits array<struct<start:int,end:int>>, longest_window int, longest_run int"
 
 # Normalised benchmark text that one automaton holds, in bytes; more text is searched in turns.
 AUTOMATON_BYTES = 32 << 20
@@ -51,9 +51,9 @@ def build_automaton(windows: dict[bytes, list[str]]) -> ahocorasick.Automaton:
     return automaton
 
 
-def search(automaton: ahocorasick.Automaton, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
-    """Which words lie in an occurrence of a window, and the items whose windows occur."""
-    hit, items = np.zeros(len(words) + 1, np.int64), set()
+def search(automaton: ahocorasick.Automaton, words: list[bytes]) -> tuple[np.ndarray, set[str], int]:
+    """Which words lie in an occurrence of a window, the items whose windows occur, and the words of the longest."""
+    hit, items, longest = np.zeros(len(words) + 1, np.int64), set(), 0
     text = b" " + b" ".join(words) + b" "
     blanks = None
     for at, (width, found) in automaton.iter(text.decode("latin-1")):
@@ -63,7 +63,14 @@ def search(automaton: ahocorasick.Automaton, words: list[bytes]) -> tuple[np.nda
         hit[last - width] += 1
         hit[last] -= 1
         items.update(found)
-    return np.cumsum(hit[:-1]) > 0, items
+        longest = max(longest, width)
+    return np.cumsum(hit[:-1]) > 0, items, longest
+
+
+def longest_run(hit: np.ndarray) -> int:
+    """Most hit words in a row."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
+    return int((edges[1::2] - edges[::2]).max(initial=0))
 
 
 def original_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -98,6 +105,9 @@ def find_benchmark_text(
 ) -> DataFrame:
     """Add the number of words, of words inside benchmark windows, the items found and the hit ranges.
 
+    ``longest_window`` and ``longest_run`` are the words of the longest window found, and the most hit
+    words in a row.
+
     Null or empty text has no words and no hits; an item without words matches nothing, a null item
     id counts as the empty string, and repeated items count once. A benchmark beyond
     ``block_bytes`` is searched in turns, with the documents written in between, so that no more
@@ -127,27 +137,41 @@ def _searcher(windows, text: str, again: bool):
             _automata.clear()
             _automata[key] = build_automaton(windows.value)
         automaton = _automata[key]
-        out = {"n_words": [], "n_hit": [], "items": [], "hits": [], "hit_words": []}
+        out = {"n_words": [], "n_hit": [], "items": [], "hits": [], "longest_window": [], "longest_run": [], "hit_words": []}
         texts = batch.column(batch.schema.get_field_index(text))
-        earlier = [batch.column(batch.schema.get_field_index(c)) for c in ("items", "hit_words")] if again else None
+        earlier = [batch.column(batch.schema.get_field_index(c)) for c in ("items", "hit_words", "longest_window")] if again else None
         for i, value in enumerate(texts):
             value = value.as_py() or ""
             words = normalised_words(value)
-            hit, items = search(automaton, words) if len(automaton) and words else (np.zeros(len(words), bool), set())
+            hit, items, longest = search(automaton, words) if len(automaton) and words else (np.zeros(len(words), bool), set(), 0)
             if again:
                 items |= set(earlier[0][i].as_py())
                 hit |= np.unpackbits(np.frombuffer(earlier[1][i].as_py(), np.uint8), count=len(words)).astype(bool)
+                longest = max(longest, earlier[2][i].as_py())
             any_hit = bool(hit.any())
             out["n_words"].append(len(words))
             out["n_hit"].append(int(hit.sum()))
             out["items"].append(sorted(items))
             out["hits"].append(original_spans(value, hit) if any_hit else [])
+            out["longest_window"].append(longest)
+            out["longest_run"].append(longest_run(hit) if any_hit else 0)
             out["hit_words"].append(np.packbits(hit).tobytes())
         return out
 
     return run
 
 
+def holds_passage(width: int = 10) -> F.Column:
+    """Whether a document that was searched with windows of ``width`` words holds a benchmark passage.
+
+    A full window is one. A shorter item may be an everyday word or phrase, so it counts only if it
+    has half as many words and benchmark text fills ``width`` words in a row, as when a short
+    question is followed by its answer.
+    """
+    short = (2 * F.col("longest_window") >= width) & (F.col("longest_run") >= width)
+    return (F.col("longest_window") >= width) | short
+
+
 def items_digest(items: str = "items") -> F.Column:
     """SHA-256 of the item ids, sorted as strings and joined by commas."""
     return F.sha2(F.array_join(F.array_sort(items), ","), 256)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dunlin.llm.decontamination import find_benchmark_text
 from dunlin.llm.language_id import fit_languages, identify_languages
 from dunlin.llm.line_quality import clean_lines
@@ -123,6 +124,16 @@ def test_benchmark_text_is_found_in_place(spark, block):
     assert found[1]["items"] == ["7"] and text[found[1].hits[0].start : found[1].hits[0].end].lower().replace(" - ", " ") == item.lower()
 
 
+def test_short_answers_alone_remove_no_document(spark, tmp_path):
+    question, item = "which town lies north of the lake", sentence(9, 14)
+    items = [(1, "Yes"), (2, question), (3, "the old harbour"), (4, item), (5, "lake")]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["Yes, we sail today", "yes " * 12, f"See {item}.", f"{question}? The old harbour!", f"{question}, they asked", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 4, 5]
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, sentence(i, 5 + i % 90), ["a", "b", "c", None][min(i % 7, 3)]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
