@@ -130,7 +130,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", docum
     The model has a column for every language, so there must be few; their sizes are broadcast.
     """
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = known.select("lang", F.xxhash64("text").alias("hash")).distinct().groupBy("lang").agg(F.count("*").alias("size"))
     chosen = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.col("size")) < documents).distinct()
     words = (
         chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))

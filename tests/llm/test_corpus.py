@@ -183,6 +183,13 @@ def test_languages_and_votes_learn(spark):
     assert np.mean([votes[i].predicted == rows[i][3] for i in range(200, 300)]) > 0.95 and 0 <= votes[900].score <= 1
 
 
+def test_copies_take_no_place_in_the_language_sample(spark):
+    few = [(f"wort{chr(97 + i % 26)}{chr(97 + i // 26)}", "xx") for i in range(60)]
+    docs = spark.createDataFrame(few + [("kopie", "xx")] * 5000 + [("other text", "yy")], "text string, lang string")
+    model = fit_languages(docs, documents=100)
+    assert len(model.words.keys) == 63
+
+
 def test_votes_tell_texts_apart_by_a_word(spark):
     # Made-up texts of one form: only the word in the middle says which are poor.
     rows = []
