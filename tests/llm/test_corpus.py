@@ -212,6 +212,15 @@ def test_personal_data_and_its_repeats(spark):
     assert found[3].spans == found[4].spans == ""
 
 
+def test_names_of_letters_are_found_again_but_common_words_are_not(spark):
+    # All contact data here is made up for the test.
+    texts = ["Mail johnsmith@mail.example.com, then ask johnsmith.", "Mail support@mail.example.com for support."]
+    texts += [f"We support number {i} with all we have" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs, fit_field(docs)).collect()}
+    assert found[0] == "email:5:31,email:42:51" and found[1] == "email:5:29" and found[2] == ""
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, tmp_path):
     none = docs.where("false")
     benchmark = spark.createDataFrame([(1, "some item")], "item_id int, text string")
