@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from dunlin.llm import (
     token_planes,
 )
 from dunlin.llm.personal_data import find_personal_data, fit_field
+from dunlin.llm.prefix_trie import build_trie
 from dunlin.llm.repeated_passages import remove_repeats
 from dunlin.llm.tokens import default_tokenizer_path
 from dunlin.session import workspace
@@ -103,3 +108,32 @@ def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = documents(spark, table_dir).select("doc_id", "text")
     found = find_personal_data(docs, fit_field(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def _digest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the comma-joined ends of each node; its rows follow one another, in order."""
+    node, state = None, hashlib.sha256()
+
+    def closed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"conv_id": [node[0]], "depth": [node[1]], "ends_sha256": [state.hexdigest()]})
+
+    for batch in batches:
+        for conv, depth, ends in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "depth", "ends"))):
+            if (conv, depth) != node:
+                if node:
+                    yield closed()
+                node, state = (conv, depth), hashlib.sha256()
+            else:
+                state.update(b",")
+            state.update(",".join(map(str, ends)).encode())
+    if node:
+        yield closed()
+
+
+def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared opening of conversations, with a digest of the conversations that end there."""
+    trie = build_trie(turns, conversations)
+    ends = trie.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "part_of")
+    digests = ends.select("conv_id", "depth", "ends").mapInArrow(_digest_ends, "conv_id long, depth long, ends_sha256 string")
+    nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").join(digests, ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)))
