@@ -19,6 +19,7 @@ from dunlin.llm import (
     token_counts,
     token_planes,
 )
+from dunlin.llm.periodic_runs import find_runs
 from dunlin.llm.personal_data import find_personal_data, fit_field
 from dunlin.llm.prefix_trie import build_trie
 from dunlin.llm.repeated_passages import remove_repeats
@@ -137,3 +138,22 @@ def conversation_openings(turns: DataFrame, conversations: DataFrame) -> DataFra
     digests = ends.select("conv_id", "depth", "ends").mapInArrow(_digest_ends, "conv_id long, depth long, ends_sha256 string")
     nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens").join(digests, ["conv_id", "depth"], "left")
     return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in each document: their number, the one with the most periods, and digests."""
+    found = find_runs(docs.select("doc_id", "text"))
+    # A longer run of periods comes first; equal ratios are told by products, without rounding.
+    better = (
+        "runs[0], (best, r) -> CASE WHEN r.length * best.period > best.length * r.period THEN r ELSE best END"
+    )
+    best = F.expr(f"CASE WHEN size(runs) > 0 THEN aggregate(runs, {better}) END")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"best.{c}").alias(c) for c in ("start", "length", "period")),
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
