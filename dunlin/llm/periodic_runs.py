@@ -28,7 +28,6 @@ from dunlin.llm.text_arrays import Texts, find_words, map_batches, row_keys, run
 SHORTEST = 6
 PERIODS = 4
 
-_SLICE_BYTES = 1 << 20
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
 
@@ -125,7 +124,7 @@ def find_runs(docs: DataFrame, text: str = "text") -> DataFrame:
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         counts, found, parts, lengths = [], [], [], []
         column = texts_of(batch.column(batch.schema.get_field_index(text)))
-        for a, b in slices(column, _SLICE_BYTES):
+        for a, b in slices(column):
             texts = column.rows(a, b)
             words = find_words(texts)
             row, n = words.rows(), np.diff(words.first)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dunlin.llm.sketches import COUNTERS, count_levels
 from dunlin.llm.text_arrays import LOWER, Texts, find_words, joined_hashes, mix, running, slices, span_hashes, texts_of
+from dunlin.llm.tokens import forget_words
 from dunlin.operators.components import connected_components
 from dunlin.session import workspace
 
@@ -70,6 +71,8 @@ def _lists(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.Array
 
 
 def _text_slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[int, int, Texts]]:
+    """Texts in slices; a worker that encoded texts in an earlier task gives that memory back first."""
+    forget_words()
     texts = texts_of(batch.column(batch.schema.get_field_index(text)))
     for a, b in slices(texts):
         yield a, b, texts.rows(a, b)

@@ -50,6 +50,11 @@ class TokenizerFile:
         return _encoders[self.version]
 
 
+def forget_words() -> None:
+    """Free what this worker's encoders keep; the next text they get is encoded anew."""
+    _encoders.clear()
+
+
 def default_tokenizer_path() -> str:
     """The word-level BPE vocabulary in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
