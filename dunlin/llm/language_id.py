@@ -21,8 +21,8 @@ from dunlin.llm.text_arrays import map_batches, mix, running, slices, texts_of,
 UNKNOWN = "und"
 LONGEST = 5
 WORD_START, WORD_END = "^", "$"
-# Characters of a word that its n-grams are taken from.
-WORD_CHARS = 100
+# Characters that the n-grams of a long word are taken from at a time.
+PIECE = 100
 
 
 @cache
@@ -46,13 +46,6 @@ class ScoreTable:
     keys: np.ndarray
     scores: np.ndarray
 
-    @classmethod
-    def of(cls, entries: list[str], scores: np.ndarray) -> ScoreTable:
-        ends = running(np.fromiter(map(len, entries), np.int64, len(entries)))
-        keys = value_hashes(_values(_codes("".join(entries))), ends[:-1], ends[1:])
-        order = np.argsort(keys)
-        return cls(keys[order], scores[order])
-
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key, or -1."""
         if not len(self.keys):
@@ -89,7 +82,7 @@ class LanguageModel:
     def _back_off(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Mean score of the longest known n-grams of each word; 0 if none is known."""
         count = len(start)
-        size = np.minimum(end - start, WORD_CHARS) + 2
+        size = end - start + 2
         first = running(size)
         word = np.repeat(np.arange(count), size)
         offset = np.arange(first[-1]) - first[word]
@@ -112,17 +105,25 @@ class LanguageModel:
 
 def _entries(word: F.Column) -> F.Column:
     """A word as entry of length 0, and its marked n-grams with their lengths."""
-    marked = F.concat(F.lit(WORD_START), F.substring(word, 1, WORD_CHARS), F.lit(WORD_END))
+    marked = F.concat(F.lit(WORD_START), word, F.lit(WORD_END))
+    pieces = F.regexp_extract_all(marked, F.lit(f"(.{{1,{PIECE}}})"), 1)
+    after = F.regexp_extract_all(marked, F.lit(f".{{1,{PIECE}}}(?=(.{{0,{LONGEST - 1}}}))"), 1)
 
-    def grams(n: int) -> F.Column:
-        starts = F.filter(F.sequence(F.lit(1), F.length(marked)), lambda i: i <= F.length(marked) - (n - 1))
-        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("length"), F.substring(marked, i, F.lit(n)).alias("entry")))
+    def grams(piece: F.Column, n: int) -> F.Column:
+        starts = F.filter(F.sequence(F.lit(1), F.least(F.length(piece), F.lit(PIECE))), lambda i: i <= F.length(piece) - (n - 1))
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("length"), F.substring(piece, i, F.lit(n)).alias("entry")))
 
     whole = F.array(F.struct(F.lit(0).alias("length"), word.alias("entry")))
-    return F.concat(whole, *[grams(n) for n in range(1, LONGEST + 1)])
+    joined = F.zip_with(pieces, after, lambda x, y: F.concat(x, y))
+    return F.concat(whole, F.flatten(F.transform(joined, lambda p: F.concat(*[grams(p, n) for n in range(1, LONGEST + 1)]))))
+
+
+def _entry_keys(entries: list[str]) -> np.ndarray:
+    ends = running(np.fromiter(map(len, entries), np.int64, len(entries)))
+    return value_hashes(_values(_codes("".join(entries))), ends[:-1], ends[1:])
 
 
-def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1000, entries: int = 8_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", documents: int = 1000, entries: int = 40_000) -> LanguageModel:
     """Fit on about ``documents`` texts of each language, chosen by a hash of their text.
 
     At most ``entries`` words, and as many n-grams of each length, are kept per language, the most
@@ -140,22 +141,26 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", docum
     counted = words.select("lang", "n", F.inline(_entries(F.col("word")))).groupBy("lang", "length", "entry").agg(F.sum("n").alias("n"))
     of = Window.partitionBy("lang", "length")
     ranked = counted.withColumn("total", F.sum("n").over(of)).withColumn("rank", F.row_number().over(of.orderBy(F.desc("n"), "entry")))
-    rows = ranked.where(F.col("rank") <= entries).select("lang", "length", "entry", "n", "total").toPandas()
-    languages = sorted(rows["lang"].unique())
-
-    def table(part) -> ScoreTable:
+    chosen = ranked.where(F.col("rank") <= entries).select("entry", "lang", "length", "n", "total")
+    # Entries come as hashes: numbers in arrays, where a million strings would fill the driver.
+    keyed = map_batches(chosen, lambda batch: {"key": _entry_keys(batch.column(0).to_pylist()).view(np.int64)}, "key long", drop=("entry",))
+    rows = keyed.toArrow().combine_chunks()
+    lang = rows["lang"].combine_chunks().dictionary_encode()
+    names = lang.dictionary.to_pylist()
+    languages = sorted(names)
+    language = np.array([languages.index(n) for n in names], int)[lang.indices.to_numpy()]
+    key, length, n, total = (rows[c].to_numpy() for c in ("key", "length", "n", "total"))
+
+    def table(part: np.ndarray) -> ScoreTable:
         """Log frequencies; an entry not kept for a language counts as seen half a time."""
-        number, names = part["entry"].factorize()
-        language = np.searchsorted(languages, part["lang"])
+        keys, sample, number = np.unique(key[part].view(np.uint64), return_index=True, return_inverse=True)
         totals = np.ones((LONGEST + 1, len(languages)))
-        totals[part["length"], language] = part["total"]
-        length = np.zeros(len(names), int)
-        length[number] = part["length"]
-        scores = np.log(0.5 / totals)[length].astype(np.float32)
-        scores[number, language] = np.log(part["n"] / part["total"])
-        return ScoreTable.of(list(names), scores)
-
-    return LanguageModel(languages, table(rows[rows["length"] == 0]), table(rows[rows["length"] > 0]))
+        totals[length[part], language[part]] = total[part]
+        scores = np.log(0.5 / totals)[length[part][sample]].astype(np.float32)
+        scores[number, language[part]] = np.log(n[part] / total[part])
+        return ScoreTable(keys, scores)
+
+    return LanguageModel(languages, table(length == 0), table(length > 0))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
