@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators.components import connected_components
-from dunlin.operators.ranking import top_k
+from dunlin.operators.ranking import top_k, top_k_per_group
+from dunlin.session import workspace
+from dunlin.sinks.writers import materialize
 
 
 def follow_edges(raw: DataFrame) -> DataFrame:
@@ -194,7 +196,10 @@ def follow_components(edges: DataFrame) -> DataFrame:
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     roots = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     placed = vertices.join(roots, vertices["vertex"] == roots["node"], "left").select("vertex", F.coalesce("root", "vertex").alias("component"))
-    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Both sides of the last join are stored, so that Spark can split a component with most vertices.
+    folder = workspace(edges.sparkSession, "follow_components")
+    placed = materialize(edges.sparkSession, placed, f"{folder}/placed")
+    sizes = materialize(edges.sparkSession, placed.groupBy("component").agg(F.count(F.lit(1)).alias("size")), f"{folder}/sizes")
     return placed.join(sizes, "component").select("vertex", "component", "size")
 
 
@@ -225,3 +230,34 @@ def pagerank(edges: DataFrame, folder: str, damping: float = 0.85, precision: fl
         spread, change = seen.get["spread"], seen.get["change"]
         scores, turn = spark.read.parquet(f"{folder}/turn-{turn}"), turn + 1
     return scores.select("vertex", "score")
+
+
+# Two-hop paths through one account that one part of a join may make.
+PATHS_PER_PART = 10_000_000
+
+
+def follow_suggestions(edges: DataFrame, folder: str, k: int = 10, paths_per_part: int = PATHS_PER_PART) -> DataFrame:
+    """``vertex, rank, suggested, via``: the ``k`` accounts that most of the accounts followed by a vertex follow.
+
+    Every path over two different edges counts. The paths through an account grow with its followers
+    times those it follows, so its followers are dealt into parts of at most ``paths_per_part`` paths, each
+    joined with all whom it follows. Accounts already followed drop out in the same grouping that counts the
+    paths. Edges and parts are stored under ``folder``, where Spark sees their sizes and can split a hot account.
+    """
+    spark = edges.sparkSession
+    links = materialize(spark, edges.where("src <> dst").select("src", "dst").distinct(), f"{folder}/links")
+    followed = links.select(F.col("dst").alias("middle"), F.lit(1).alias("followers"), F.lit(0).alias("follows"))
+    ends = followed.unionByName(links.select(F.col("src").alias("middle"), F.lit(0).alias("followers"), F.lit(1).alias("follows")))
+    degrees = ends.groupBy("middle").agg(F.sum("followers").alias("followers"), F.sum("follows").alias("follows")).where("followers > 0 and follows > 0")
+    parts = F.ceil(F.col("followers") * F.col("follows") / paths_per_part)
+    middles = materialize(spark, degrees.select("middle", F.least(parts, F.col("followers")).cast("int").alias("parts")), f"{folder}/middles")
+
+    first = links.join(middles, links["dst"] == middles["middle"]).select("middle", F.col("src").alias("vertex"), F.pmod(F.xxhash64("src"), "parts").cast("int").alias("part"))
+    second = links.join(middles, links["src"] == middles["middle"]).select(
+        "middle", F.col("dst").alias("suggested"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+    paths = first.join(second, ["middle", "part"]).where("vertex <> suggested").select("vertex", "suggested", F.lit(1).alias("via"))
+    known = links.select(F.col("src").alias("vertex"), F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("via"))
+    counted = paths.unionByName(known).groupBy("vertex", "suggested").agg(F.count("via").alias("via"), F.count(F.lit(1)).alias("rows"))
+    found = top_k_per_group(counted.where("via = rows").drop("rows"), ["vertex"], [F.desc("via"), F.asc("suggested")], k)
+    return found.select("vertex", "rank", "suggested", "via")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.operators.ranking import top_k_per_group
+from dunlin.session import workspace
+from dunlin.sinks.writers import materialize
 
 # The release year: a bracketed number at the end of the untrimmed title, optionally followed by
 # one quote or closing bracket, or by a bracketed note, and at most one whitespace character.
@@ -149,7 +151,7 @@ def genre_rating_trend(by_genre: DataFrame, ratings: DataFrame) -> DataFrame:
     numeric = ratings.select(
         F.col("movieId").alias("movieid"),
         finite_number(F.col("rating")).alias("rating"),
-        F.year(F.timestamp_micros((F.col("timestamp").try_cast("decimal(20,0)") * 1_000_000).try_cast("long"))).alias("year"),
+        F.year(F.date_from_unix_date(F.floor(F.col("timestamp").try_cast("decimal(20,0)") / 86_400).try_cast("int"))).alias("year"),
     ).where(F.col("rating").isNotNull() & F.col("year").isNotNull())
     per_movie = numeric.groupBy("movieid", "year").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
@@ -166,11 +168,14 @@ def user_rating_bias(ratings: DataFrame) -> DataFrame:
     """Per user: numeric ratings given, their mean, the mean of the rated movies' own means, and
     the difference (positive for generous raters, negative for harsh ones).
 
-    Each movie's mean is computed once (partial aggregation keeps a much-rated movie spread out)
-    and joined back to the ratings; adaptive execution splits a much-rated movie's partition.
+    Each movie's mean is computed once (partial aggregation keeps a much-rated movie spread out),
+    stored, and joined back to the ratings. Adaptive execution can split a much-rated movie there, as
+    neither side of the join is the result of a grouping.
     """
     numeric = ratings_as_numbers(ratings).where(F.col("rating").isNotNull())
+    spark = ratings.sparkSession
     movie_means = numeric.groupBy("movieId").agg(F.avg("rating").alias("movie_mean"))
+    movie_means = materialize(spark, movie_means, workspace(spark, "movie_means"))
     return (
         numeric.join(movie_means, "movieId")
         .groupBy("userId")

@@ -110,3 +110,18 @@ def follow_components(spark: SparkSession, table_dir: str) -> DataFrame:
 def follow_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
     """Influence of every user: being followed by influential users counts more."""
     return ops.pagerank(_edges(spark, table_dir), workspace(spark, "follow_pagerank"))
+
+
+def follow_suggestions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whom every user could follow next: accounts that many of those they follow also follow."""
+    return ops.follow_suggestions(_edges(spark, table_dir), workspace(spark, "follow_suggestions"), k=10)
+
+
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({_EDGES}) WHERE src <> dst),
+     p AS (SELECT x.src AS vertex, y.dst AS suggested, count(*) AS via
+           FROM e x JOIN e y ON x.dst = y.src WHERE x.src <> y.dst GROUP BY ALL),
+     c AS (SELECT p.* FROM p ANTI JOIN e ON e.src = p.vertex AND e.dst = p.suggested)
+SELECT vertex, CAST(row_number() OVER (PARTITION BY vertex ORDER BY via DESC, suggested) AS INT) AS rank, suggested, via
+FROM c QUALIFY rank <= 10
+"""
