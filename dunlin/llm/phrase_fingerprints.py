@@ -7,6 +7,8 @@ of the least phrase hash in it; the share of equal bytes estimates how much two
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,21 +20,12 @@ SLOTS = 128
 _EMPTY = "00"
 # Phrases after which a compressor starts with a new dictionary, so that memory is bounded.
 DICTIONARY = 1 << 18
+# Phrases of many texts that are hashed by one array operation.
+HASHED_TOGETHER = 1 << 16
 
 
-def _least_hashes(phrases: set[str]) -> np.ndarray:
-    """The least hash in each range of hashes, or the greatest number if there is none."""
-    ends = running(np.fromiter(map(len, phrases), np.int64, len(phrases)))
-    codes = np.frombuffer("".join(phrases).encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = value_hashes(mix(codes.astype(np.uint64) + np.uint64(1)), ends[:-1], ends[1:])
-    least = np.full(SLOTS, np.iinfo(np.uint64).max)
-    np.minimum.at(least, hashes % np.uint64(SLOTS), hashes)
-    return least
-
-
-def fingerprint(text: str) -> str:
-    """Two hexadecimal digits per hash range; equal texts have equal fingerprints."""
-    least = np.full(SLOTS, np.iinfo(np.uint64).max)
+def _phrases(text: str) -> Iterator[set[str]]:
+    """The phrases of a text, a dictionary at a time."""
     seen: set[str] = set()
     phrase = ""
     for character in text:
@@ -41,12 +34,37 @@ def fingerprint(text: str) -> str:
             seen.add(phrase)
             phrase = ""
             if len(seen) == DICTIONARY:
-                least = np.minimum(least, _least_hashes(seen))
-                seen.clear()
-    if seen:
-        least = np.minimum(least, _least_hashes(seen))
-    found = least < np.iinfo(np.uint64).max
-    return np.where(found, mix(least) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8).tobytes().hex()
+                yield seen
+                seen = set()
+    yield seen
+
+
+def _add_phrases(least: np.ndarray, phrases: list[str], rows: list[int], counts: list[int]) -> None:
+    """Lower the least hash per row and range of hashes to those of ``phrases``."""
+    ends = running(np.fromiter(map(len, phrases), np.int64, len(phrases)))
+    codes = np.frombuffer("".join(phrases).encode("utf-32-le", "surrogatepass"), np.uint32)
+    hashes = value_hashes(mix(codes.astype(np.uint64) + np.uint64(1)), ends[:-1], ends[1:])
+    place = np.repeat(np.array(rows, np.int64), counts) * SLOTS + (hashes % np.uint64(SLOTS)).astype(np.int64)
+    np.minimum.at(least.reshape(-1), place, hashes)
+
+
+def fingerprints(texts: Iterable[str]) -> list[str]:
+    """Two hexadecimal digits per hash range for each text; equal texts have equal fingerprints."""
+    texts = list(texts)
+    none = np.iinfo(np.uint64).max
+    least = np.full((len(texts), SLOTS), none)
+    phrases, rows, counts = [], [], []
+    for row, text in enumerate(texts):
+        for found in _phrases(text):
+            phrases += found
+            rows.append(row)
+            counts.append(len(found))
+            if len(phrases) > HASHED_TOGETHER:
+                _add_phrases(least, phrases, rows, counts)
+                phrases, rows, counts = [], [], []
+    _add_phrases(least, phrases, rows, counts)
+    found = np.where(least < none, mix(least) % np.uint64(255) + np.uint64(1), np.uint64(0)).astype(np.uint8)
+    return [row.tobytes().hex() for row in found]
 
 
 def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -57,7 +75,7 @@ def add_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
-        return {new: [fingerprint(t.as_py() or "") for t in batch.column(batch.schema.get_field_index(old))] for old, new in texts.items()}
+        return {new: fingerprints(t.as_py() or "" for t in batch.column(batch.schema.get_field_index(old))) for old, new in texts.items()}
 
     return map_batches(docs, run, ", ".join(f"{new} string" for new in texts.values()), drop=tuple(texts))
 

@@ -4,7 +4,7 @@ import random
 
 from dunlin.llm import phrase_fingerprints
 from dunlin.llm.periodic_runs import find_runs
-from dunlin.llm.phrase_fingerprints import add_fingerprints, fingerprint, likeness
+from dunlin.llm.phrase_fingerprints import add_fingerprints, fingerprints, likeness
 
 
 def brute_force(words):
@@ -60,7 +60,10 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_small_dictionaries_give_the_phrases_of_all_parts(monkeypatch):
     text = "".join(random.Random(5).choice("abc ") for _ in range(5000))
-    whole = fingerprint(text)
+    whole = fingerprints([text, "", text])
+    assert whole[0] == whole[2] and whole[1] == "00" * phrase_fingerprints.SLOTS
+    monkeypatch.setattr(phrase_fingerprints, "HASHED_TOGETHER", 10)
+    assert fingerprints([text, "", text]) == whole
     monkeypatch.setattr(phrase_fingerprints, "DICTIONARY", 50)
-    assert fingerprint(text) == fingerprint(text) != whole
-    assert fingerprint("") == "00" * phrase_fingerprints.SLOTS
+    parts = fingerprints([text, "x", text])
+    assert parts[0] == parts[2] != whole[0]
