@@ -28,11 +28,12 @@ def _group(i: int):
     return F.when(F.col("matched"), F.get(F.col("groups"), i))
 
 
-def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_log(raw: DataFrame, line_col: str = "line", whole_date: bool = False) -> DataFrame:
     """Typed log rows, one per input line; a line that does not match the format is all NULL.
 
     The pattern is applied once to rewrite a matching line into its six groups joined by tabs
-    (no group can hold whitespace), then split; integers that do not parse are NULL.
+    (no group can hold whitespace), then split; integers that do not parse are NULL. ``date`` is the
+    day, or all digits of the time with ``whole_date``.
     """
     return _split_lines(raw, line_col).select(
         _group(0).alias("ip"),
@@ -40,7 +41,7 @@ def parse_access_log(raw: DataFrame, line_col: str = "line") -> DataFrame:
         _group(3).try_cast("int").alias("page_size"),
         _group(4).try_cast("int").alias("http_status"),
         _group(5).alias("user_agent"),
-        F.substring(_group(1), 1, 8).alias("date"),
+        (_group(1) if whole_date else F.substring(_group(1), 1, 8)).alias("date"),
     )
 
 
@@ -269,3 +270,30 @@ def visitor_retention(logs: DataFrame) -> DataFrame:
     counts = visits.groupBy("first_day", F.date_diff("day", "first_day").alias("days")).agg(F.count(F.lit(1)).alias("visitors"))
     cohorts = counts.where("days = 0").select("first_day", F.col("visitors").alias("cohort"))
     return counts.join(cohorts, "first_day").withColumn("share", F.col("visitors") / F.col("cohort"))
+
+
+def daily_visitor_sketches(logs: DataFrame, precision: int = 14) -> DataFrame:
+    """``day, visitors``: a small sketch of the distinct IPs of every valid calendar day.
+
+    Sketches of several days merge into one that counts a visitor once. With ``precision`` 14 a sketch takes at most some
+    ten kilobytes, and its error is about 0.7%.
+    """
+    day = F.when(F.col("date").rlike("^[0-9]{8}$"), F.try_to_date("date", "yyyyMMdd"))
+    seen = logs.select(day.alias("day"), "ip").where("day is not null and ip is not null")
+    # A sketch passes over empty strings, so it gets hashes.
+    return seen.groupBy("day").agg(F.hll_sketch_agg(F.xxhash64("ip"), precision).alias("visitors"))
+
+
+def active_visitors(sketches: DataFrame, periods: dict[str, int]) -> DataFrame:
+    """Per day of ``sketches``, the distinct visitors of the periods that end with it; ``periods`` gives days by column.
+
+    Every day's sketch is sent to the days whose period it lies in, and only sketches are read.
+    """
+    longest = max(periods.values())
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(longest - 1))).alias("ahead")
+    sent = sketches.select("day", "visitors", ahead).select(F.date_add("day", "ahead").alias("day"), "ahead", "visitors")
+    merged = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ahead") < days, F.col("visitors")), F.lit(True))).alias(name)
+        for name, days in periods.items()
+    ]
+    return sent.groupBy("day").agg(F.min("ahead").alias("nearest"), *merged).where("nearest = 0").drop("nearest")

@@ -7,12 +7,14 @@ do not fit the format become all-NULL rows, so they still count where a report c
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dunlin.operators import logs as ops
 from dunlin.session import workspace
-from dunlin.sinks.partitions import read_partitioned
+from dunlin.sinks.catalog import define_table, named_table
+from dunlin.sinks.partitions import partition_columns, read_partitioned
 from dunlin.sinks.writers import write_partitioned
-from dunlin.sources.tables import read_table
+from dunlin.sources.tables import TABLE_SCHEMAS, read_table
 
 
 def parsed_logs(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -240,3 +242,58 @@ WITH v AS (SELECT DISTINCT ip, CAST(try_strptime(date, '%Y%m%d') AS DATE) AS day
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days, count(*) AS visitors, cohort, count(*) / cohort AS share
 FROM v JOIN f USING (ip) JOIN c USING (first_day) WHERE day IS NOT NULL GROUP BY first_day, day, cohort
 """
+
+
+def store_log_files(spark: SparkSession, table_dir: str, path: str) -> None:
+    """Write the visitor files under ``path``: regions, users, raw log rows, and log rows in folders by day."""
+    read_table(spark, table_dir, "ip_regions").write.mode("overwrite").parquet(f"{path}/ip_regions")
+    read_table(spark, table_dir, "user_profiles").write.mode("overwrite").parquet(f"{path}/users")
+    lines = read_table(spark, table_dir, "access_log")
+    ops.parse_access_log(lines, whole_date=True).write.mode("overwrite").parquet(f"{path}/logs_raw")
+    partition_logs_by_day(lines, f"{path}/logs")
+
+
+def define_log_tables(spark: SparkSession, path: str) -> None:
+    """Define ``ip_regions``, ``users``, ``logs_raw`` and ``logs`` over the files under ``path``."""
+    define_table(spark, "ip_regions", TABLE_SCHEMAS["ip_regions"], f"{path}/ip_regions")
+    define_table(spark, "users", TABLE_SCHEMAS["user_profiles"], f"{path}/users")
+    define_table(spark, "logs_raw", ops.LOGS_SCHEMA, f"{path}/logs_raw")
+    define_table(spark, "logs", f"{ops.LOGS_SCHEMA}, date_is_empty boolean", f"{path}/logs", partition_by=partition_columns(["date"]))
+
+
+def log_table_sizes(spark: SparkSession) -> DataFrame:
+    """Rows and distinct IPs found under each name, for ``logs`` by date.
+
+    Rows are first counted per IP, so that a busy IP or day is spread over all tasks.
+    """
+    found = None
+    for name in ("ip_regions", "users", "logs_raw", "logs"):
+        date = F.col("date") if name == "logs" else F.lit(None).cast("string")
+        per_ip = named_table(spark, name).groupBy(F.lit(name).alias("name"), date.alias("date"), "ip").agg(F.count(F.lit(1)).alias("n"))
+        counts = per_ip.groupBy("name", "date").agg(F.sum("n").alias("row_count"), F.count("ip").alias("ips"))
+        found = counts if found is None else found.unionByName(counts)
+    return found
+
+
+def stored_log_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Store the visitor files, define named tables over them, and report what the names hold."""
+    path = workspace(spark, "stored_log_tables")
+    store_log_files(spark, table_dir, path)
+    define_log_tables(spark, path)
+    return log_table_sizes(spark)
+
+
+STORED_LOG_TABLES_SQL = f"""
+SELECT 'ip_regions' AS name, CAST(NULL AS VARCHAR) AS date, count(*) AS row_count, count(DISTINCT ip) AS ips FROM ip_regions
+UNION ALL SELECT 'users', NULL, count(*), count(DISTINCT ip) FROM user_profiles
+UNION ALL SELECT 'logs_raw', NULL, count(*), count(DISTINCT ip) FROM ({LOGS_BY_DAY_SQL})
+UNION ALL SELECT 'logs', date, count(*), count(DISTINCT ip) FROM ({LOGS_BY_DAY_SQL}) GROUP BY date
+"""
+
+
+def active_visitors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors, from one stored sketch per day."""
+    path = workspace(spark, "active_visitors")
+    ops.daily_visitor_sketches(parsed_logs(spark, table_dir)).write.parquet(path)
+    sketches = spark.read.schema("day date, visitors binary").parquet(path)
+    return ops.active_visitors(sketches, {"day_visitors": 1, "week_visitors": 7, "month_visitors": 30})
