@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlin.operators.components import connected_components
@@ -261,3 +261,32 @@ def follow_suggestions(edges: DataFrame, folder: str, k: int = 10, paths_per_par
     counted = paths.unionByName(known).groupBy("vertex", "suggested").agg(F.count("via").alias("via"), F.count(F.lit(1)).alias("rows"))
     found = top_k_per_group(counted.where("via = rows").drop("rows"), ["vertex"], [F.desc("via"), F.asc("suggested")], k)
     return found.select("vertex", "rank", "suggested", "via")
+
+
+def core_numbers(edges: DataFrame, folder: str) -> DataFrame:
+    """``vertex, core, neighbours``: the largest k for which a vertex lies in a set whose members have k neighbours in it.
+
+    Directions, repeated edges and self-loops do not matter. Every vertex starts from its number of neighbours
+    and then takes, turn by turn, the largest k for which k neighbours have k or more; what no longer changes is
+    the core number. Neighbours are counted by their value before they are put in order, and a graph of E edges has at
+    most about the root of 2E different values at a vertex, so a vertex with very many neighbours fits a task. Each turn is
+    stored under ``folder``.
+    """
+    spark = edges.sparkSession
+    pairs = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    ends = F.inline(F.array(F.struct(F.col("a").alias("vertex"), F.col("b").alias("other")), F.struct(F.col("b").alias("vertex"), F.col("a").alias("other"))))
+    links = materialize(spark, pairs.select(ends), f"{folder}/links")
+    neighbours = F.count(F.lit(1))
+    state = links.groupBy("vertex").agg(neighbours.alias("neighbours"), neighbours.alias("core"))
+    state, turn, changed = materialize(spark, state, f"{folder}/0"), 0, 1
+    at_least = Window.partitionBy("vertex").orderBy(F.desc("value"))
+    while changed:
+        turn += 1
+        values = links.join(state.select(F.col("vertex").alias("other"), F.col("core").alias("value")), "other")
+        counts = values.groupBy("vertex", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(at_least))
+        new = counts.groupBy("vertex").agg(F.max(F.least("value", "n")).alias("new"))
+        seen = Observation()
+        moved = state.join(new, "vertex").select("vertex", "neighbours", F.least("core", "new").alias("core"), (F.col("new") < F.col("core")).alias("moved"))
+        moved.observe(seen, F.count_if("moved").alias("moved")).drop("moved").write.parquet(f"{folder}/{turn}")
+        changed, state = seen.get["moved"], spark.read.parquet(f"{folder}/{turn}")
+    return state.select("vertex", F.col("core").cast("int").alias("core"), "neighbours")

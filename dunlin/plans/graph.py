@@ -125,3 +125,8 @@ WITH e AS (SELECT DISTINCT src, dst FROM ({_EDGES}) WHERE src <> dst),
 SELECT vertex, CAST(row_number() OVER (PARTITION BY vertex ORDER BY via DESC, suggested) AS INT) AS rank, suggested, via
 FROM c QUALIFY rank <= 10
 """
+
+
+def follow_core_numbers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How deep every user sits in the follow graph, to tell its tightly knit core from the fringe."""
+    return ops.core_numbers(_edges(spark, table_dir), workspace(spark, "follow_core_numbers"))

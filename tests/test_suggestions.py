@@ -49,10 +49,8 @@ def test_medians_of_even_odd_and_negative_values(spark, tmp_path):
     assert {r.k: r["median"] for r in found.collect()} == {k: statistics.median(v) for k, v in groups.items()}
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_tag_answer_times_match_python(spark, data_root, which):
-    table_dir = f"{data_root}/{which}"
-    questions, answers = [], collections.defaultdict(list)
+def posts_of(table_dir):
+    """(attributes, creation time) of each different valid post."""
     for line in set(pq.read_table(f"{table_dir}/post_rows.parquet")["line"].to_pylist()):
         try:
             row = ET.fromstring(line.strip())
@@ -61,11 +59,22 @@ def test_tag_answer_times_match_python(spark, data_root, which):
         created = row.attrib.get("CreationDate", "")
         if row.tag != "row" or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?", created):
             continue
-        created = datetime.datetime.fromisoformat(created)
-        if row.attrib.get("PostTypeId") == "1":
-            questions.append((row.attrib.get("Id"), created, {t for t in row.attrib.get("Tags", "")[1:-1].split("><") if t}))
-        elif row.attrib.get("PostTypeId") == "2" and "ParentId" in row.attrib:
-            answers[row.attrib["ParentId"]].append(created)
+        yield row.attrib, datetime.datetime.fromisoformat(created)
+
+
+def tags_of(post):
+    return {t for t in post.get("Tags", "")[1:-1].split("><") if t}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_tag_answer_times_match_python(spark, data_root, which):
+    table_dir = f"{data_root}/{which}"
+    questions, answers = [], collections.defaultdict(list)
+    for post, created in posts_of(table_dir):
+        if post.get("PostTypeId") == "1":
+            questions.append((post.get("Id"), created, tags_of(post)))
+        elif post.get("PostTypeId") == "2" and "ParentId" in post:
+            answers[post["ParentId"]].append(created)
     waits = collections.defaultdict(list)
     for key, created, tags in questions:
         for tag in tags:
@@ -94,3 +103,53 @@ def test_recommendations_are_unrated_movies_of_the_same_taste(spark, tmp_path):
     same = [int(r.userId[1:]) % 2 == int(r.movieId[1:]) % 2 for rows in found.values() for r in rows]
     assert sum(same) > 0.9 * len(same)
     assert recommend_movies(ratings.limit(0), str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_tag_experts_match_python(spark, data_root, which):
+    posts = [p for p, _ in posts_of(f"{data_root}/{which}")]
+    tags = collections.defaultdict(set)
+    for post in posts:
+        if post.get("PostTypeId") == "1":
+            tags[post.get("Id")] |= tags_of(post)
+    totals = collections.defaultdict(lambda: [0, 0])
+    for post in posts:
+        if post.get("PostTypeId") == "2" and post.get("OwnerUserId") and "ParentId" in post:
+            score = post.get("Score", "")
+            for tag in tags.get(post["ParentId"], ()):
+                total = totals[tag, post["OwnerUserId"]]
+                total[0] += int(score) if re.fullmatch("-?[0-9]+", score) else 0
+                total[1] += 1
+    by_tag = collections.defaultdict(list)
+    for (tag, owner), (score, answers) in totals.items():
+        by_tag[tag].append((-score, -answers, owner))
+    want = {(t, i + 1, o, -s, -n) for t, rows in by_tag.items() for i, (s, n, o) in enumerate(sorted(rows)[:10])}
+    assert {tuple(r) for r in post_jobs.tag_experts(spark, f"{data_root}/{which}").collect()} == want
+
+
+def peeled(edges):
+    """Core numbers by taking away the vertex with the fewest neighbours again and again."""
+    near = collections.defaultdict(set)
+    for a, b in edges:
+        if a is not None and b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    counts, found, k = {v: len(n) for v, n in near.items()}, {}, 0
+    while near:
+        v = min(near, key=lambda v: len(near[v]))
+        k = max(k, len(near[v]))
+        found[v] = (k, counts[v])
+        for other in near.pop(v):
+            near[other].discard(v)
+    return found
+
+
+def test_core_numbers_match_peeling(spark, data_root, tmp_path):
+    rng = random.Random(5)
+    made_up = [(i, i + 1) for i in range(30)] + [(100 + i, 100 + (i + 1) % 9) for i in range(9)] + [(200, 300 + i) for i in range(50)]
+    made_up += [(rng.randrange(400, 440), rng.randrange(400, 440)) for _ in range(300)] + [(7, 7), (0, 1)]
+    found = graph.core_numbers(spark.createDataFrame(made_up, "src long, dst long"), str(tmp_path / "c")).collect()
+    assert {r.vertex: (r.core, r.neighbours) for r in found} == peeled(made_up)
+    stored = pq.read_table(f"{data_root}/odd/follow_edges.parquet")
+    found = graph_jobs.follow_core_numbers(spark, f"{data_root}/odd").collect()
+    assert {r.vertex: (r.core, r.neighbours) for r in found} == peeled(zip(stored["src"].to_pylist(), stored["dst"].to_pylist()))
