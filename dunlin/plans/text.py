@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import text as ops
+from dunlin.operators.search import search_articles, write_word_index
 from dunlin.session import workspace
 from dunlin.sinks.writers import materialize, write_delimited
 from dunlin.sources.tables import read_table
@@ -133,9 +134,24 @@ ANCHORED_BIGRAM_COUNTS_SQL = _anchored_sql(False)
 ANCHORED_BIGRAM_WHOLE_WORD_SQL = _anchored_sql(True)
 
 
-def article_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ten most characteristic words of every article; rows with one id are one article."""
+def _word_counts_by_article(spark: SparkSession, table_dir: str, path: str) -> DataFrame:
+    """``article_id, word, cnt``, stored at ``path``; rows with one id are one article, repeated rows count once."""
     articles = read_table(spark, table_dir, "articles").select("article_id", "text").distinct()
     tokens = ops.article_tokens(articles, read_table(spark, table_dir, "stop_words"))
     counts = tokens.select("article_id", F.explode("tokens").alias("word")).groupBy("article_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return ops.article_keywords(materialize(spark, counts, workspace(spark, "article_keywords")), k=10)
+    return materialize(spark, counts, path)
+
+
+def article_keywords(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most characteristic words of every article."""
+    return ops.article_keywords(_word_counts_by_article(spark, table_dir, workspace(spark, "article_keywords")), k=10)
+
+
+SEARCHES = ("narodnaya", "дорога ночь", "the Große café")
+
+
+def article_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Index all articles, and find the ten that match each of a few searches best."""
+    folder = workspace(spark, "article_search")
+    write_word_index(_word_counts_by_article(spark, table_dir, f"{folder}/counts"), f"{folder}/index")
+    return search_articles(spark, f"{folder}/index", SEARCHES, read_table(spark, table_dir, "stop_words"), k=10)

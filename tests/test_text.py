@@ -4,6 +4,7 @@ import math
 import pytest
 
 from dunlin.operators import text as ops
+from dunlin.operators.search import search_articles, write_word_index
 from dunlin.plans import text as jobs
 from tests.oracle import assert_same_rows, duck
 
@@ -80,3 +81,39 @@ def test_keywords_against_python(spark, data_root, which):
         want |= {(a, i): (w, n, pytest.approx(-s, abs=2e-6)) for i, (s, w, n) in enumerate(best, 1)}
     got = {(r.article_id, r["rank"]): (r.word, r.cnt, r.score) for r in jobs.article_keywords(spark, table_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_searches_against_python(spark, data_root, which):
+    table_dir = f"{data_root}/{which}"
+    stop_words = spark.read.parquet(f"{table_dir}/stop_words.parquet")
+    rows = spark.read.parquet(f"{table_dir}/articles.parquet").select("article_id", "text").distinct()
+    counts = collections.defaultdict(collections.Counter)
+    for r in ops.article_tokens(rows, stop_words).collect():
+        counts[r.article_id].update(r.tokens)
+    counts = {a: c for a, c in counts.items() if c}
+    df = collections.Counter(w for c in counts.values() for w in c)
+    usual = sum(c.total() for c in counts.values()) / len(counts)
+    stop = {r.word for r in stop_words.collect()}
+    want = {}
+    for search in jobs.SEARCHES:
+        scores = {}
+        for a, c in counts.items():
+            for w in set(search.lower().split()) - stop:
+                if c[w]:
+                    rarity = math.log(1 + (len(counts) - df[w] + 0.5) / (df[w] + 0.5))
+                    scores[a] = scores.get(a, 0) + rarity * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / usual))
+        best = sorted((-round(s, 6), a) for a, s in scores.items())[:10]
+        want |= {(search, i): (a, pytest.approx(-s, abs=2e-6)) for i, (s, a) in enumerate(best, 1)}
+    found = jobs.article_search(spark, table_dir)
+    assert {(r.search, r["rank"]): (r.article_id, r.score) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [bucket" in plan and "In(word" in plan
+
+
+def test_searches_without_known_words_find_nothing(spark, tmp_path):
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    write_word_index(spark.createDataFrame([("a", "road", 2), ("b", "road", 1)], "article_id string, word string, cnt long"), str(tmp_path))
+    found = search_articles(spark, str(tmp_path), ["the", "", "sea", "Road the road", "Road the road"], stop_words, k=1).collect()
+    assert [(r.search, r["rank"], r.article_id) for r in found] == [("Road the road", 1, "a")]
+    assert search_articles(spark, str(tmp_path), [], stop_words).count() == 0
