@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import graph as ops
+from dunlin.operators.circles import follow_circles as find_circles
 from dunlin.session import workspace
 from dunlin.sources.tables import read_table
 
@@ -130,3 +131,8 @@ FROM c QUALIFY rank <= 10
 def follow_core_numbers(spark: SparkSession, table_dir: str) -> DataFrame:
     """How deep every user sits in the follow graph, to tell its tightly knit core from the fringe."""
     return ops.core_numbers(_edges(spark, table_dir), workspace(spark, "follow_core_numbers"))
+
+
+def follow_circles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Circles of users in which news can travel from everyone to everyone along the follows."""
+    return find_circles(_edges(spark, table_dir), workspace(spark, "follow_circles"))
