@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlin.operators import movies as ops
+from dunlin.operators.similar_movies import movie_fans
+from dunlin.operators.similar_movies import similar_movies as rank_similar_movies
 from dunlin.session import workspace
 from dunlin.sinks.keyed import upsert_table
 from dunlin.sources.tables import read_table
@@ -217,3 +219,24 @@ SELECT userId, count(*) AS ratings, avg(rating) AS mean, avg(movie_mean) AS movi
        avg(rating) - avg(movie_mean) AS bias
 FROM r JOIN m USING (movieId) GROUP BY userId
 """
+
+
+def similar_movies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Viewers who liked this movie also liked: the ten movies most similar to each one by their fans."""
+    fans = movie_fans(read_table(spark, table_dir, "movie_ratings"))
+    return rank_similar_movies(fans, workspace(spark, "similar_movies"), min_common=3, k=10)
+
+
+SIMILAR_MOVIES_SQL = """
+WITH r AS (SELECT userId, movieId, TRY_CAST("timestamp" AS DECIMAL(38, 18)) AS rated, TRY_CAST(rating AS DECIMAL(38, 18)) AS rating FROM movie_ratings),
+     f AS (SELECT userId, movieId FROM r WHERE rated IS NOT NULL AND rating IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY rated DESC, rating DESC) = 1 AND rating >= 4),
+     n AS (SELECT movieId, count(*) AS fans FROM f GROUP BY movieId),
+     p AS (SELECT x.movieId, y.movieId AS "similar", count(*) AS common
+           FROM f x JOIN f y ON x.userId = y.userId AND x.movieId <> y.movieId GROUP BY ALL HAVING count(*) >= 3),
+     s AS (SELECT p.*, common / (a.fans + b.fans - common) AS similarity
+           FROM p JOIN n a ON a.movieId = p.movieId JOIN n b ON b.movieId = p."similar")
+SELECT movieId, CAST(row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, common DESC, "similar") AS INT) AS rank,
+       "similar", similarity, common
+FROM s QUALIFY rank <= 10
+"""
