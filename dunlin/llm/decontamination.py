@@ -1,14 +1,13 @@
 """Find passages of benchmark items in documents with one Aho-Corasick automaton.
 
 Questions and answers are normalised to lower-case words and cut into windows of consecutive words.
-The automaton holds every window and reads each document once; a match is mapped back from the
-normalised text to the characters of the original.
+The automaton holds every window as a row of numbered words and reads each document once; a match is mapped back
+from the normalised words to the characters of the original.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,8 +26,9 @@ _UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 HITS = "n_words long, n_hit long, items array<string>, hits array<struct<start:int,end:int>>, longest_window int, longest_run int"
 
-# Normalised benchmark text that one automaton holds, in bytes; more text is searched in turns.
-AUTOMATON_BYTES = 32 << 20
+# Words of all windows that one automaton holds; more windows are searched in turns. Each word is a node at
+# most, so an automaton takes about 200 MB in each worker.
+AUTOMATON_WORDS = 4_000_000
 
 
 def normalised_words(text: str | None) -> list[bytes]:
@@ -36,34 +36,35 @@ def normalised_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
-def item_windows(words: list[bytes], width: int) -> set[bytes]:
-    """Windows of ``width`` words; a shorter item is one window, an item without words is none."""
-    if not words:
-        return set()
-    return {b" ".join(words[i : i + width]) for i in range(max(len(words) - width, 0) + 1)}
+def build_automaton(pieces: list[tuple[str, bytes]], width: int) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
+    """An automaton over numbered words with all windows of ``width`` words of the pieces, and the numbers of the words.
 
-
-def build_automaton(windows: dict[bytes, list[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in windows.items():
-        automaton.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, tuple(items)))
+    ``pieces`` are item ids with normalised text; a piece of fewer words is one window.
+    """
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    numbers: dict[bytes, int] = {}
+    for item, text in pieces:
+        words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split()]
+        for i in range(max(len(words) - width, 0) + 1):
+            window = tuple(words[i : i + width])
+            known = automaton.get(window, None)
+            if known is None:
+                automaton.add_word(window, (len(window), [item]))
+            elif known[1][-1] != item:
+                known[1].append(item)
     automaton.make_automaton()
-    return automaton
+    return automaton, numbers
 
 
-def search(automaton: ahocorasick.Automaton, words: list[bytes]) -> tuple[np.ndarray, set[str], int]:
+def search(automaton: ahocorasick.Automaton, numbers: dict[bytes, int], words: list[bytes]) -> tuple[np.ndarray, set[str], int]:
     """Which words lie in an occurrence of a window, the items whose windows occur, and the words of the longest."""
     hit, items, longest = np.zeros(len(words) + 1, np.int64), set(), 0
-    text = b" " + b" ".join(words) + b" "
-    blanks = None
-    for at, (width, found) in automaton.iter(text.decode("latin-1")):
-        if blanks is None:
-            blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
-        last = int(np.searchsorted(blanks, at))
-        hit[last - width] += 1
-        hit[last] -= 1
-        items.update(found)
-        longest = max(longest, width)
+    if words and numbers:
+        for last, (width, found) in automaton.iter(tuple([numbers.get(w, 0) for w in words])):
+            hit[last + 1 - width] += 1
+            hit[last + 1] -= 1
+            items.update(found)
+            longest = max(longest, width)
     return np.cumsum(hit[:-1]) > 0, items, longest
 
 
@@ -80,18 +81,24 @@ def original_spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2).tolist()]
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, width: int, limit: int) -> Iterator[dict[bytes, list[str]]]:
-    """Windows with their items, in blocks of bounded size read one after another."""
-    windows: dict[bytes, list[str]] = defaultdict(list)
-    size = 0
+def _blocks(benchmark: DataFrame, item: str, text: str, width: int, limit: int) -> Iterator[list[tuple[str, bytes]]]:
+    """Item ids with normalised text, in blocks whose windows have at most ``limit`` words, read one after another.
+
+    A longer item is cut into pieces that share words, so that each window lies in one of them.
+    """
+    block, free = [], max(limit // width, 1)
+    left = free
     for row in benchmark.select(F.col(item).cast("string"), text).toLocalIterator():
-        for window in item_windows(normalised_words(row[1]), width):
-            windows[window].append(row[0] or "")
-            size += len(window)
-        if size > limit * width:
-            yield dict(windows)
-            windows, size = defaultdict(list), 0
-    yield dict(windows)
+        words = normalised_words(row[1])
+        start, windows = 0, max(len(words) - width, 0) + 1 if words else 0
+        while start < windows:
+            if not left:
+                yield block
+                block, left = [], free
+            taken = min(left, windows - start)
+            block.append((row[0] or "", b" ".join(words[start : start + taken + width - 1])))
+            start, left = start + taken, left - taken
+    yield block
 
 
 def find_benchmark_text(
@@ -101,7 +108,7 @@ def find_benchmark_text(
     text: str = "text",
     item: str = "item_id",
     benchmark_text: str = "text",
-    block_bytes: int = AUTOMATON_BYTES,
+    block_words: int = AUTOMATON_WORDS,
 ) -> DataFrame:
     """Add the number of words, of words inside benchmark windows, the items found and the hit ranges.
 
@@ -109,41 +116,41 @@ def find_benchmark_text(
     words in a row.
 
     Null or empty text has no words and no hits; an item without words matches nothing, a null item
-    id counts as the empty string, and repeated items count once. A benchmark beyond
-    ``block_bytes`` is searched in turns, with the documents written in between, so that no more
-    than one block is ever sent to the executors at a time. Input columns stay, unless a new column
+    id counts as the empty string, and repeated items count once. A benchmark whose
+    windows have more than ``block_words`` words is searched in turns, with the documents written in between, so
+    that no more than one block is ever sent to the executors at a time. Input columns stay, unless a new column
     has their name.
     """
     spark = docs.sparkSession
     found, before = docs, None
-    for windows in _blocks(benchmark, item, benchmark_text, width, block_bytes):
+    for block in _blocks(benchmark, item, benchmark_text, width, block_words):
         if before is not None:
             path = workspace(spark, "benchmark-turns")
             found.write.parquet(path)
             found = spark.read.parquet(path)
-        found = map_batches(found, _searcher(spark.sparkContext.broadcast(windows), text, before is not None), HITS + ", hit_words binary")
-        before = windows
+        found = map_batches(found, _searcher(spark.sparkContext.broadcast(block), width, text, before is not None), HITS + ", hit_words binary")
+        before = block
     return found.drop("hit_words")
 
 
-_automata: dict[int, ahocorasick.Automaton] = {}
+_automata: dict[int, tuple[ahocorasick.Automaton, dict[bytes, int]]] = {}
 
 
-def _searcher(windows, text: str, again: bool):
-    key = windows._jbroadcast.id() if windows._jbroadcast is not None else id(windows)
+def _searcher(block, width: int, text: str, again: bool):
+    key = block._jbroadcast.id() if block._jbroadcast is not None else id(block)
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         if key not in _automata:
             _automata.clear()
-            _automata[key] = build_automaton(windows.value)
-        automaton = _automata[key]
+            _automata[key] = build_automaton(block.value, width)
+        automaton, numbers = _automata[key]
         out = {"n_words": [], "n_hit": [], "items": [], "hits": [], "longest_window": [], "longest_run": [], "hit_words": []}
         texts = batch.column(batch.schema.get_field_index(text))
         earlier = [batch.column(batch.schema.get_field_index(c)) for c in ("items", "hit_words", "longest_window")] if again else None
         for i, value in enumerate(texts):
             value = value.as_py() or ""
             words = normalised_words(value)
-            hit, items, longest = search(automaton, words) if len(automaton) and words else (np.zeros(len(words), bool), set(), 0)
+            hit, items, longest = search(automaton, numbers, words)
             if again:
                 items |= set(earlier[0][i].as_py())
                 hit |= np.unpackbits(np.frombuffer(earlier[1][i].as_py(), np.uint8), count=len(words)).astype(bool)

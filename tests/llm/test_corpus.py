@@ -119,7 +119,7 @@ def test_benchmark_text_is_found_in_place(spark, block):
     text = "Before, " + item.upper().replace(" ", " - ", 3) + "! After"
     rows = [(1, text), (2, sentence(8, 50)), (3, None), (4, "only Short-Item here")]
     items = spark.createDataFrame([(7, item), (8, "short item"), (9, None), (7, item)], "item_id int, text string")
-    found = {r.doc_id: r for r in find_benchmark_text(spark.createDataFrame(rows, "doc_id int, text string"), items, block_bytes=block).collect()}
+    found = {r.doc_id: r for r in find_benchmark_text(spark.createDataFrame(rows, "doc_id int, text string"), items, block_words=block).collect()}
     assert [found[i].n_hit for i in (2, 3, 4)] == [0, 0, 2] and found[4]["items"] == ["8"]
     assert found[1]["items"] == ["7"] and text[found[1].hits[0].start : found[1].hits[0].end].lower().replace(" - ", " ") == item.lower()
 
