@@ -1,8 +1,8 @@
 """Find passages of benchmark items in documents with one Aho-Corasick automaton.
 
 Questions and answers are normalised to lower-case words and cut into windows of consecutive words.
-The automaton holds every window as a row of numbered words and reads each document once; a match is mapped back
-from the normalised words to the characters of the original.
+The automaton holds every window with a short code for each word, and reads each document once; a match is mapped back
+from the words to the characters of the original.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ _UPPER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 HITS = "n_words long, n_hit long, items array<string>, hits array<struct<start:int,end:int>>, longest_window int, longest_run int"
 
-# Words of all windows that one automaton holds; more windows are searched in turns. Each word is a node at
-# most, so an automaton takes about 200 MB in each worker.
-AUTOMATON_WORDS = 4_000_000
+# Words of all windows that one automaton holds, which takes about 200 MB in each worker; more are searched in turns.
+AUTOMATON_WORDS = 2_500_000
+_UNKNOWN = "\0\0"
 
 
 def normalised_words(text: str | None) -> list[bytes]:
@@ -36,31 +36,41 @@ def normalised_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
 
 
-def build_automaton(pieces: list[tuple[str, bytes]], width: int) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
-    """An automaton over numbered words with all windows of ``width`` words of the pieces, and the numbers of the words.
+def word_code(number: int) -> str:
+    """Two characters for a word of the benchmark.
+
+    The automaton looks through the characters that may follow one by one, so each place should have few. First and
+    second characters differ, so that no match starts inside a word.
+    """
+    return chr(257 + (number >> 8)) + chr(1 + (number & 255))
+
+
+def build_automaton(pieces: list[tuple[str, bytes]], width: int) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
+    """An automaton with all windows of ``width`` words of the pieces, and the code of each word.
 
     ``pieces`` are item ids with normalised text; a piece of fewer words is one window.
     """
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    numbers: dict[bytes, int] = {}
+    automaton = ahocorasick.Automaton()
+    codes: dict[bytes, str] = {}
     for item, text in pieces:
-        words = [numbers.setdefault(w, len(numbers) + 1) for w in text.split()]
+        words = [codes.setdefault(w, word_code(len(codes))) for w in text.split()]
         for i in range(max(len(words) - width, 0) + 1):
-            window = tuple(words[i : i + width])
+            window = "".join(words[i : i + width])
             known = automaton.get(window, None)
             if known is None:
-                automaton.add_word(window, (len(window), [item]))
+                automaton.add_word(window, (len(window) // 2, [item]))
             elif known[1][-1] != item:
                 known[1].append(item)
     automaton.make_automaton()
-    return automaton, numbers
+    return automaton, codes
 
 
-def search(automaton: ahocorasick.Automaton, numbers: dict[bytes, int], words: list[bytes]) -> tuple[np.ndarray, set[str], int]:
+def search(automaton: ahocorasick.Automaton, codes: dict[bytes, str], words: list[bytes]) -> tuple[np.ndarray, set[str], int]:
     """Which words lie in an occurrence of a window, the items whose windows occur, and the words of the longest."""
     hit, items, longest = np.zeros(len(words) + 1, np.int64), set(), 0
-    if words and numbers:
-        for last, (width, found) in automaton.iter(tuple([numbers.get(w, 0) for w in words])):
+    if words and codes:
+        for end, (width, found) in automaton.iter("".join([codes.get(w, _UNKNOWN) for w in words])):
+            last = end // 2
             hit[last + 1 - width] += 1
             hit[last + 1] -= 1
             items.update(found)
@@ -133,7 +143,7 @@ def find_benchmark_text(
     return found.drop("hit_words")
 
 
-_automata: dict[int, tuple[ahocorasick.Automaton, dict[bytes, int]]] = {}
+_automata: dict[int, tuple[ahocorasick.Automaton, dict[bytes, str]]] = {}
 
 
 def _searcher(block, width: int, text: str, again: bool):
@@ -143,14 +153,14 @@ def _searcher(block, width: int, text: str, again: bool):
         if key not in _automata:
             _automata.clear()
             _automata[key] = build_automaton(block.value, width)
-        automaton, numbers = _automata[key]
+        automaton, codes = _automata[key]
         out = {"n_words": [], "n_hit": [], "items": [], "hits": [], "longest_window": [], "longest_run": [], "hit_words": []}
         texts = batch.column(batch.schema.get_field_index(text))
         earlier = [batch.column(batch.schema.get_field_index(c)) for c in ("items", "hit_words", "longest_window")] if again else None
         for i, value in enumerate(texts):
             value = value.as_py() or ""
             words = normalised_words(value)
-            hit, items, longest = search(automaton, numbers, words)
+            hit, items, longest = search(automaton, codes, words)
             if again:
                 items |= set(earlier[0][i].as_py())
                 hit |= np.unpackbits(np.frombuffer(earlier[1][i].as_py(), np.uint8), count=len(words)).astype(bool)
