@@ -37,8 +37,10 @@ _NO_DIGIT = re.compile(r"[^0-9]+")
 # Digits at the end of two numbers that make them mentions of the same one.
 SAME_DIGITS = 7
 SHORTEST_NAME = 5
-# Texts that use a name as a word, without such an address, from which on it is common.
+# A name is common if so many different texts use it as a word, without such an address: at least
+# COMMON_TEXTS, and COMMON_TEXTS of every COMMON_AMONG.
 COMMON_TEXTS = 3
+COMMON_AMONG = 5000
 
 _NAME = re.compile(r"(?<![\w.%+-])[A-Za-z0-9._%+-]+")
 _JOINED = re.compile(r"[\w@]")
@@ -140,7 +142,7 @@ def _key(text: str, span: Span) -> str:
 class FieldWeights:
     """Log potentials: labels by number of digits, labels of neighbours, and equal labels of repeats.
 
-    ``common`` has the words that many texts use without an address of that name.
+    ``common`` has the names that many texts use as a word, without an address of that name.
     """
 
     alone: np.ndarray
@@ -198,39 +200,61 @@ def infer(text: str, rules: list[Span], others: list[Span], weights: FieldWeight
     return [(s[0], s[1], int(k)) for s, k, p in zip(nodes, best, share) if s[2] == OTHER and p[k] >= weights.certain]
 
 
-def fit_field(docs: DataFrame, text: str = "text", documents: int = 5000) -> FieldWeights:
-    """Fit the potentials to the labels of the rules in about ``documents`` texts, chosen by hash.
+def fit_field(docs: DataFrame, text: str = "text") -> FieldWeights:
+    """Fit the potentials to the labels of the rules in all texts.
 
-    Counts of labels by number of digits and of neighbouring labels are smoothed by one. Words are
-    common if at least ``COMMON_TEXTS`` different texts use them without an address of that name.
+    Counts of labels by number of digits and of neighbouring labels are smoothed by one. The driver
+    gets these counts and the names that stand alone in a text with their address, once each; only such
+    names are looked up in the texts to find the common ones.
     """
-    size = docs.agg(F.count(text)).first()[0] or 1
-    chosen = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.pmod("hash", F.lit(size)) < documents)
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"))
     labels = OTHER + 1
+    first_pair = 21 * labels
 
-    def run(batch: pa.RecordBatch) -> dict[str, list]:
-        found, words = [], []
-        for value in batch.column(0):
-            value = value.as_py() or ""
+    def label(batch: pa.RecordBatch) -> dict[str, list]:
+        found = []
+        for value in batch.column(0).to_pylist():
             rules = rule_spans(value)
-            nodes = sorted(rules + candidates(value, rules))
-            found.append([_size(value, s) * labels + s[2] for s in nodes])
-            names = {_key(value, s) for s in rules if s[2] == 0}
-            words.append(sorted({w.lower() for w in _WORD.findall(value) if len(w) >= SHORTEST_NAME} - names))
-        return {"nodes": found, "words": words}
-
-    alone, chain = np.ones((21, labels)), np.ones((labels, labels))
-    read = map_batches(chosen, run, "nodes array<int>, words array<string>", drop=("text",))
-    for row in read.select("nodes").where(F.size("nodes") > 0).toLocalIterator():
-        for code in row["nodes"]:
-            alone[divmod(code, labels)] += 1
-        kinds = [code % labels for code in row["nodes"]]
-        for x, y in zip(kinds, kinds[1:]):
-            chain[x, y] += 1
-    uses = read.select("hash", F.explode("words").alias("word")).distinct().groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON_TEXTS)
+            others = candidates(value, rules)
+            nodes = sorted(rules + others)
+            codes = [_size(value, s) * labels + s[2] for s in nodes]
+            codes += [first_pair + x[2] * labels + y[2] for x, y in zip(nodes, nodes[1:])]
+            names = {value[a:b].lower() for a, b, _ in others if value[a:b].isalpha()}
+            found.append([{"code": c, "name": None} for c in codes] + [{"code": None, "name": n} for n in names])
+        return {"found": found}
+
+    read = map_batches(texts, label, "found array<struct<code: int, name: string>>", drop=("text",))
+    counts, names = np.zeros(first_pair + labels * labels), set()
+    for row in read.select(F.inline("found")).groupBy("code", "name").count().toLocalIterator():
+        if row["name"] is None:
+            counts[row["code"]] = row["count"]
+        else:
+            names.add(row["name"])
+    alone, chain = 1 + counts[:first_pair].reshape(21, labels), 1 + counts[first_pair:].reshape(labels, labels)
     alone = np.log(alone / alone.sum(axis=1, keepdims=True))
     chain = np.log(chain / chain.sum(axis=0) / chain.sum(axis=1, keepdims=True) * chain.sum()).clip(-1, 1)
-    return FieldWeights(np.maximum(alone, -4.0), chain, common=frozenset(r["word"] for r in uses.toLocalIterator()))
+    return FieldWeights(np.maximum(alone, -4.0), chain, common=_common_names(texts, frozenset(names)))
+
+
+def _common_names(texts: DataFrame, names: frozenset[str]) -> frozenset[str]:
+    """Those of the lower-case ``names`` that many different texts use as a word, without an address of that name."""
+    if not names:
+        return names
+
+    def used(batch: pa.RecordBatch) -> dict[str, list]:
+        words = []
+        for value in batch.column(0).to_pylist():
+            found = names.intersection(w.lower() for w in _WORD.findall(value))
+            if found and "@" in value:
+                found -= {value[a:b].partition("@")[0].lower() for a, b, _ in _emails(value)}
+            words.append(list(found))
+        return {"words": words}
+
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    total = hashed.agg(F.count_distinct("hash")).first()[0]
+    uses = map_batches(hashed, used, "words array<string>", drop=("text",)).select("hash", F.explode("words").alias("word")).distinct()
+    least = max(COMMON_TEXTS, COMMON_TEXTS * total / COMMON_AMONG)
+    return frozenset(r["word"] for r in uses.groupBy("word").count().where(F.col("count") >= least).toLocalIterator())
 
 
 def _joined(spans: list[Span]) -> str:

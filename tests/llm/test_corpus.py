@@ -221,6 +221,17 @@ def test_names_of_letters_are_found_again_but_common_words_are_not(spark):
     assert found[0] == "email:5:31,email:42:51" and found[1] == "email:5:29" and found[2] == ""
 
 
+def test_the_field_is_fitted_to_all_texts(spark):
+    # All contact data here is made up for the test.
+    texts = [f"{i} mail user@mail.example.com" for i in range(11_990)] + [f"{i} ask the staff" for i in range(8)]
+    texts += ["staff@mail.example.com is our staff", "johnsmith@mail.example.com is johnsmith"] + [f"{i} saw johnsmith" for i in range(7)]
+    weights = fit_field(spark.createDataFrame([(t,) for t in texts], "text string"))
+    # Without digits: 11,992 addresses and two names that stand alone, each count one higher.
+    assert np.exp(weights.alone[0, 0]) == pytest.approx(11_993 / 11_999, rel=1e-9)
+    # Three of every 5,000 different texts are 7.2 of 12,007.
+    assert weights.common == {"staff"}
+
+
 def test_empty_tables_give_empty_results(spark, docs, tokenizer, tmp_path):
     none = docs.where("false")
     benchmark = spark.createDataFrame([(1, "some item")], "item_id int, text string")
