@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.operators.ranking import top_k_per_group
+from dunlin.operators.ranking import top_k, top_k_per_group
 from dunlin.sinks.writers import materialize
 
 # Pairs of movies through one user that one part of a join may make.
 PAIRS_PER_PART = 10_000_000
+# Users whose movies are compared by bits of one long; doubled, the highest bit must still fit.
+BUSIEST = 62
 
 
 def movie_fans(ratings: DataFrame, liked: float = 4.0) -> DataFrame:
@@ -25,23 +27,36 @@ def similar_movies(fans: DataFrame, folder: str, min_common: int = 3, k: int = 1
 
     Similarity is the share of users who like both among those who like either. Movies with fewer than
     ``min_common`` fans can't be in the result and go first. A user who likes n movies makes about n * n / 2
-    pairs, so their movies are dealt into parts of at most ``pairs_per_part`` pairs, each joined with all
-    their movies. Tables between the steps are stored under ``folder``.
+    pairs, so each movie has a bit for each of the ``BUSIEST`` users with the most movies, and two movies
+    share as many of these as their common bits. A pair that only such users like is taken from the least busy
+    of them: the ``min_common - 1`` busiest fans of a movie make no pairs with it. Movies of one user are dealt into
+    parts of at most ``pairs_per_part`` pairs, each joined with all their movies. Tables between the steps are
+    stored under ``folder``.
     """
     spark = fans.sparkSession
     fans = materialize(spark, fans, f"{folder}/fans")
-    sizes = materialize(spark, fans.groupBy("movieId").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_common), f"{folder}/sizes")
-    fans = materialize(spark, fans.join(sizes, "movieId").select("userId", "movieId"), f"{folder}/known")
-    liked = F.count(F.lit(1))
-    users = fans.groupBy("userId").agg(F.least(liked, F.ceil(liked * liked / pairs_per_part)).cast("int").alias("parts"), liked.alias("liked"))
-    users = materialize(spark, users.where("liked > 1").drop("liked"), f"{folder}/users")
-
-    own = fans.join(users, "userId")
-    first = own.select("userId", F.col("movieId").alias("a"), F.pmod(F.xxhash64("movieId"), "parts").cast("int").alias("part"))
-    second = own.select("userId", F.col("movieId").alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = first.join(second, ["userId", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
+    one = F.count(F.lit(1))
+    known = fans.join(fans.groupBy("movieId").agg(one.alias("fans")).where(F.col("fans") >= min_common), "movieId")
+    known = materialize(spark, known.select("userId", "movieId"), f"{folder}/known")
+    busiest = top_k(known.groupBy("userId").agg(one.alias("liked")), [F.desc("liked"), F.asc("userId")], BUSIEST).collect()
+    bits = spark.createDataFrame([(r["userId"], 1 << i) for i, r in enumerate(busiest)], "userId string, bit long")
+    known = known.join(F.broadcast(bits), "userId", "left").fillna(0, "bit")
+    sizes = materialize(spark, known.groupBy("movieId").agg(one.alias("fans"), F.bit_or("bit").alias("bits")), f"{folder}/sizes")
+
+    busier = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
+    own = known.join(sizes.drop("fans"), "movieId").where((F.col("bit") == 0) | (busier >= min_common - 1))
+    own = materialize(spark, own, f"{folder}/own")
+    users = own.groupBy("userId").agg(F.least(one, F.ceil(one * one / pairs_per_part)).cast("int").alias("parts"), one.alias("liked"))
+    own = own.join(materialize(spark, users.where("liked > 1").drop("liked"), f"{folder}/users"), "userId")
+    first = own.select("userId", "bit", F.col("movieId").alias("a"), F.col("bits").alias("bits_a"), F.pmod(F.xxhash64("movieId"), "parts").cast("int").alias("part"))
+    second = own.select("userId", F.col("movieId").alias("b"), F.col("bits").alias("bits_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    both = F.col("bits_a").bitwiseAND(F.col("bits_b"))
+    least_busy = (both < F.col("bit") * 2) & (F.bit_count(both) >= min_common)
+    pairs = first.join(second, ["userId", "part"]).where("a < b").where((F.col("bit") == 0) | least_busy)
+    pairs = pairs.groupBy("a", "b").agg((F.count_if(F.col("bit") == 0) + F.max(F.bit_count(both))).alias("common"))
     pairs = materialize(spark, pairs.where(F.col("common") >= min_common), f"{folder}/pairs")
 
+    sizes = sizes.drop("bits")
     sized = pairs.join(sizes.toDF("a", "fans_a"), "a").join(sizes.toDF("b", "fans_b"), "b")
     share = F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))
     both = [F.struct(F.col(x).alias("movieId"), F.col(y).alias("similar"), share.alias("similarity"), F.col("common").alias("common")) for x, y in ("ab", "ba")]

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from dunlin.operators import similar_movies as similar
 from dunlin.operators.similar_movies import similar_movies
 from dunlin.operators.tag_rules import tag_rules
 from dunlin.plans import movies, posts
@@ -52,3 +53,21 @@ def test_a_user_who_likes_everything_counts_for_every_pair(spark, tmp_path):
     df = spark.createDataFrame(sorted(fans), "userId string, movieId string")
     whole = similar_movies(df, str(tmp_path / "whole")).collect()
     assert whole and sorted(similar_movies(df, str(tmp_path / "parts"), pairs_per_part=100).collect()) == sorted(whole)
+
+
+@pytest.mark.parametrize("busiest, min_common", [(3, 3), (62, 3), (5, 1)])
+def test_busy_users_count_but_make_few_pairs(spark, tmp_path, monkeypatch, busiest, min_common):
+    monkeypatch.setattr(similar, "BUSIEST", busiest)
+    rng = random.Random(10)
+    movies = [f"m{m}" for m in range(40)]
+    fans = {m: {f"all{u}" for u in range(2)} | {f"busy{u}" for u in range(4) if rng.random() < 0.5} | {f"u{rng.randrange(30)}" for _ in range(4)} for m in movies}
+    want = set()
+    for a in movies:
+        shared = [(len(fans[a] & fans[b]), len(fans[a] | fans[b]), b) for b in movies if a != b]
+        best = sorted((-n / either, -n, b) for n, either, b in shared if n >= min_common)[:10]
+        want |= {(a, i + 1, b, -share, -n) for i, (share, n, b) in enumerate(best)}
+    df = spark.createDataFrame([(u, m) for m in movies for u in sorted(fans[m])], "userId string, movieId string")
+    assert {tuple(r) for r in similar_movies(df, str(tmp_path / "s"), min_common=min_common).collect()} == want
+    # Three common fans can't be the two who like everything alone, so these two make no pairs.
+    pairing = spark.read.parquet(str(tmp_path / "s" / "own")).where("userId like 'all%'").count()
+    assert pairing == (0 if min_common == 3 else 80)
