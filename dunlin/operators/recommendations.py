@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dunlin.operators.ranking import top_k_per_group
+from dunlin.operators.best_scores import best_unrated
 from dunlin.sinks.writers import materialize
 
 
@@ -36,9 +34,8 @@ def recommend_movies(ratings: DataFrame, folder: str, k: int = 10, rank: int = 8
     """``userId, rank, movieId, predicted``: the ``k`` unrated movies with the highest predicted rating.
 
     ``ratings`` has ``userId, movieId`` and a number ``rating``, once per user and movie. Candidates are all
-    movies that someone rated. A user's best k movies may all be rated already, so users are asked
-    in classes by how many movies they rated, for as many more predictions: together no more than
-    about two for each rating, instead of a score for every user and movie. Works under ``folder``.
+    movies that someone rated. Only movies whose factors can bring them among a user's best are scored, and the
+    result is the same as from a score for every user and movie. Works under ``folder``.
     """
     spark = ratings.sparkSession
     rated = ratings.where("userId is not null and movieId is not null and rating is not null")
@@ -51,12 +48,6 @@ def recommend_movies(ratings: DataFrame, folder: str, k: int = 10, rank: int = 8
 
     als = ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank, maxIter=turns, regParam=0.05, seed=seed)
     model = als.fit(numbered)
-    counts = numbered.groupBy("user").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size"))
-    counts = materialize(spark, counts, f"{folder}/counts")
-    sizes = sorted(r["size"] for r in counts.select("size").distinct().collect())
-    asked = [model.recommendForUserSubset(counts.where(F.col("size") == size), k + (1 << size)) for size in sizes]
-    offers = reduce(DataFrame.unionByName, asked).select("user", F.inline("recommendations")).withColumnRenamed("rating", "predicted")
-    new = offers.join(numbered.select("user", "movie"), ["user", "movie"], "left_anti")
-    best = top_k_per_group(new, ["user"], [F.desc("predicted"), F.asc("movie")], k)
+    best = best_unrated(model.userFactors, model.itemFactors, numbered, f"{folder}/search", k)
     named = best.join(users.toDF("userId", "user"), "user").join(movies.toDF("movieId", "movie"), "movie")
     return named.select("userId", "rank", "movieId", "predicted")
