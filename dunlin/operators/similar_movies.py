similar_movies: size tasks by the pairs they make, and drop two joins of all pairs

Symptom: similar_movies spilled to disk while it paired the movies of each user, and shuffled all pairs three times.
Evidence: The join's tasks were sized by the small list of fans, so one task held millions of pairs in a partial count that merged few of them. Two more joins then added how many fans each movie has.
Fix: The number of tasks follows from the number of pairs, pairs carry their fan counts, and they are grouped in blocks of movies so that each block keeps only a movie's best.
Effect: at 1 GB of input CPU 1085 -> 806 s, shuffle 3.01 -> 3.15 GB, spill 1.73 -> 0.00 GB, read 0.33 -> 0.19 GB, longest task 57 -> 8 s, peak JVM execution memory of a task 1451 -> 437 MB; at 6 GB of input CPU 15955 -> 11824 s, shuffle 51.75 -> 60.30 GB, spill 89.19 -> 0.00 GB, read 2.23 -> 1.17 GB, longest task 820 -> 18 s, peak JVM execution memory of a task 3621 -> 840 MB; with hot keys, at 1 GB of input CPU 690 -> 543 s, shuffle 1.58 -> 1.62 GB, spill 0.49 -> 0.00 GB, read 0.28 -> 0.18 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 1049 -> 243 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlin.operators.ranking import top_k, top_k_per_group
 from dunlin.sinks.writers import materialize
 
-# Pairs of movies through one user that one part of a join may make.
-PAIRS_PER_PART = 10_000_000
+# Pairs of movies, in either order, that one task makes or counts, and the most it makes through one user at once.
+PAIRS_PER_PART = 2_000_000
 # Users whose movies are compared by bits of one long; doubled, the highest bit must still fit.
 BUSIEST = 62
 
@@ -30,8 +32,9 @@ def similar_movies(fans: DataFrame, folder: str, min_common: int = 3, k: int = 1
     pairs, so each movie has a bit for each of the ``BUSIEST`` users with the most movies, and two movies
     share as many of these as their common bits. A pair that only such users like is taken from the least busy
     of them: the ``min_common - 1`` busiest fans of a movie make no pairs with it. Movies of one user are dealt into
-    parts of at most ``pairs_per_part`` pairs, each joined with all their movies. Tables between the steps are
-    stored under ``folder``.
+    parts of at most ``pairs_per_part`` pairs, each joined with all their movies. Pairs take far more room than the
+    fans they are made from, so the number of tasks follows from the pairs. A pair brings along how many fans its
+    movies have. Tables between the steps are stored under ``folder``.
     """
     spark = fans.sparkSession
     fans = materialize(spark, fans, f"{folder}/fans")
@@ -44,21 +47,29 @@ def similar_movies(fans: DataFrame, folder: str, min_common: int = 3, k: int = 1
     sizes = materialize(spark, known.groupBy("movieId").agg(one.alias("fans"), F.bit_or("bit").alias("bits")), f"{folder}/sizes")
 
     busier = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
-    own = known.join(sizes.drop("fans"), "movieId").where((F.col("bit") == 0) | (busier >= min_common - 1))
+    own = known.join(sizes, "movieId").where((F.col("bit") == 0) | (busier >= min_common - 1))
     own = materialize(spark, own, f"{folder}/own")
     users = own.groupBy("userId").agg(F.least(one, F.ceil(one * one / pairs_per_part)).cast("int").alias("parts"), one.alias("liked"))
-    own = own.join(materialize(spark, users.where("liked > 1").drop("liked"), f"{folder}/users"), "userId")
-    first = own.select("userId", "bit", F.col("movieId").alias("a"), F.col("bits").alias("bits_a"), F.pmod(F.xxhash64("movieId"), "parts").cast("int").alias("part"))
-    second = own.select("userId", F.col("movieId").alias("b"), F.col("bits").alias("bits_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    users = materialize(spark, users.where("liked > 1"), f"{folder}/users")
+    made = users.agg(F.sum(F.col("liked") * F.col("liked"))).first()[0] or 0
+    tasks = made // pairs_per_part + 1
+    side = math.isqrt(tasks - 1) + 1
+
+    own = own.join(users.drop("liked"), "userId")
+    first = own.select("userId", "bit", F.col("movieId").alias("a"), F.col("bits").alias("bits_a"), F.col("fans").alias("fans_a"), F.pmod(F.xxhash64("movieId"), "parts").cast("int").alias("part"))
+    second = own.select("userId", F.col("movieId").alias("b"), F.col("bits").alias("bits_b"), F.col("fans").alias("fans_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     both = F.col("bits_a").bitwiseAND(F.col("bits_b"))
     least_busy = (both < F.col("bit") * 2) & (F.bit_count(both) >= min_common)
-    pairs = first.join(second, ["userId", "part"]).where("a < b").where((F.col("bit") == 0) | least_busy)
-    pairs = pairs.groupBy("a", "b").agg((F.count_if(F.col("bit") == 0) + F.max(F.bit_count(both))).alias("common"))
-    pairs = materialize(spark, pairs.where(F.col("common") >= min_common), f"{folder}/pairs")
+    pairs = first.repartition(tasks, "userId", "part").join(second.repartition(tasks, "userId", "part"), ["userId", "part"])
+    pairs = pairs.where("a < b").where((F.col("bit") == 0) | least_busy)
+    pairs = pairs.select("a", "b", (F.col("bit") == 0).cast("int").alias("other"), F.bit_count(both).alias("busy"), (F.col("fans_a") + F.col("fans_b")).alias("fans"))
+    # Few pairs repeat before all rows of a pair have come together. A movie's pairs are in 2 * side of the side * side
+    # blocks, so that few of them are left once each block has kept the best.
+    block = F.pmod(F.xxhash64("a"), F.lit(side)) * side + F.pmod(F.xxhash64("b"), F.lit(side))
+    pairs = pairs.withColumn("block", block.cast("int"))
+    pairs = pairs.repartitionById(side * side, "block").groupBy("block", "a", "b").agg((F.sum("other") + F.max("busy")).alias("common"), F.max("fans").alias("fans"))
 
-    sizes = sizes.drop("bits")
-    sized = pairs.join(sizes.toDF("a", "fans_a"), "a").join(sizes.toDF("b", "fans_b"), "b")
-    share = F.col("common") / (F.col("fans_a") + F.col("fans_b") - F.col("common"))
+    share = F.col("common") / (F.col("fans") - F.col("common"))
     both = [F.struct(F.col(x).alias("movieId"), F.col(y).alias("similar"), share.alias("similarity"), F.col("common").alias("common")) for x, y in ("ab", "ba")]
-    best = top_k_per_group(sized.select(F.inline(F.array(*both))), ["movieId"], [F.desc("similarity"), F.desc("common"), F.asc("similar")], k)
+    best = top_k_per_group(pairs.where(F.col("common") >= min_common).select(F.inline(F.array(*both))), ["movieId"], [F.desc("similarity"), F.desc("common"), F.asc("similar")], k)
     return best.select("movieId", "rank", "similar", "similarity", "common")

@@ -3,6 +3,7 @@
 import collections
 import itertools
 import random
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ from dunlin.operators.similar_movies import similar_movies
 from dunlin.operators.tag_rules import tag_rules
 from dunlin.plans import movies, posts
 from tests.oracle import assert_same_rows, duck
+from tests.test_plans import plan_of
 from tests.test_suggestions import posts_of, tags_of
 
 
@@ -71,3 +73,18 @@ def test_busy_users_count_but_make_few_pairs(spark, tmp_path, monkeypatch, busie
     # Three common fans can't be the two who like everything alone, so these two make no pairs.
     pairing = spark.read.parquet(str(tmp_path / "s" / "own")).where("userId like 'all%'").count()
     assert pairing == (0 if min_common == 3 else 80)
+
+
+def test_pairs_are_dealt_by_their_number(spark, tmp_path):
+    df = spark.createDataFrame([(f"u{u}", f"m{m}") for u in range(100) for m in range(20)], "userId string, movieId string")
+    found = similar_movies(df, str(tmp_path / "s"), pairs_per_part=1000)
+    # Everyone but the two busiest makes 400 pairs, 39,200 in all: 40 tasks, and 7 * 7 blocks of movies.
+    assert re.findall(r"block#\d+\), (\d+)\)", plan_of(found)) == ["49"]
+    assert {(r.similarity, r.common) for r in found.collect()} == {(1.0, 100)} and found.count() == 200
+
+
+def test_fans_without_an_id_and_no_fans_at_all(spark, tmp_path):
+    fans = [(u, m) for u in "abcd" for m in "xy"] + [(None, "x"), ("a", None)]
+    df = spark.createDataFrame(fans, "userId string, movieId string")
+    assert {tuple(r) for r in similar_movies(df, str(tmp_path / "s")).collect()} == {("x", 1, "y", 0.8, 4), ("y", 1, "x", 0.8, 4)}
+    assert similar_movies(df.limit(0), str(tmp_path / "none")).count() == 0
