article_keywords: keep an article's words together and shuffle only rare words

Symptom: article_keywords shuffled far more than it reads.
Evidence: The counts of all words were dealt out by article and word, then by word to fetch weights, then by article to rank them.
Fix: All texts of an article are counted in one task (very long articles in many), so ranking shuffles little more than the results. Weights of common words are broadcast, as their number does not grow with the articles; only rows with rare words are shuffled to their weights.
Effect: at 1 GB of input CPU 323 -> 285 s, shuffle 0.51 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.19 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 143 -> 134 MB; at 6 GB of input CPU 842 -> 750 s, shuffle 3.32 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.14 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 327 -> 275 s, shuffle 0.51 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 134 MB.

@@ -14,6 +14,10 @@ from dunlin.sinks.writers import materialize
 # Stop-word lists up to this size are attached to every article as one array; larger lists are
 # removed with a join instead.
 STOP_ARRAY_LIMIT = 1000
+# Words that one task counts on average, and the most it counts for one article.
+WORDS_PER_TASK = 250_000
+# A word is common if one in so many articles holds it. There are at most so many times the words of a usual article.
+COMMON = 100
 
 
 def anchored_bigrams(articles: DataFrame, anchor: str, limit: int = 1000, whole_word: bool = False) -> DataFrame:
@@ -136,16 +140,39 @@ def collocations(terms: DataFrame, min_count: int = 500, k: int = 39, pair_total
     return top_k(result, [F.desc_nulls_last("npmi"), F.asc("bigram")], k)
 
 
+def article_word_counts(tokens: DataFrame) -> DataFrame:
+    """``article_id, word, cnt``: how often each article holds each word; rows with one id are one article.
+
+    All texts of an article go to one task, so its words stay together for later steps. Articles with more than
+    ``WORDS_PER_TASK`` words are counted in many tasks instead. The tokens are stored first, as they are read for both.
+    """
+    spark, folder = tokens.sparkSession, workspace(tokens.sparkSession, "article-word-counts")
+    tokens = materialize(spark, tokens, f"{folder}/tokens")
+    words_ = F.sum(F.size("tokens")).alias("words")
+    tasks = (tokens.agg(words_).first()["words"] or 0) // WORDS_PER_TASK + 1
+    large = tokens.groupBy("article_id").agg(words_).where(F.col("words") > WORDS_PER_TASK).select("article_id")
+    large = materialize(spark, large, f"{folder}/large")
+    whole = tokens.join(large, "article_id", "left_anti").repartition(tasks, "article_id")
+    spread = tokens.join(large, "article_id", "left_semi")
+    counts = [df.select("article_id", F.explode("tokens").alias("word")).groupBy("article_id", "word").agg(F.count(F.lit(1)).alias("cnt")) for df in (whole, spread)]
+    return counts[0].unionByName(counts[1])
+
+
 def article_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` words of each article with the highest ``cnt * ln(N / df)``.
 
-    ``counts`` has ``article_id, word, cnt``, one row per pair, and is read three times. ``df`` is the
-    number of articles with the word, ``N`` that of all articles in ``counts``.
+    ``counts`` has ``article_id, word, cnt``, one row per pair, and is read several times. ``df`` is the
+    number of articles with the word, ``N`` that of all articles in ``counts``. Most rows have a common word; the
+    weights of these words are broadcast, as their number does not grow with the articles. Only rows with other words
+    are shuffled to their weights.
     """
     frequency = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     # One row, attached to every word.
     total = counts.agg(F.count_distinct("article_id").alias("n"))
-    weights = frequency.crossJoin(F.broadcast(total)).select("word", F.log(F.col("n") / F.col("df")).alias("weight"))
-    scored = counts.join(weights, "word").select("article_id", "word", "cnt", F.round(F.col("cnt") * F.col("weight"), 6).alias("score"))
+    weights = frequency.crossJoin(F.broadcast(total)).select("word", F.log(F.col("n") / F.col("df")).alias("weight"), (F.col("df") * COMMON >= F.col("n")).alias("common"))
+    common = F.broadcast(weights.where("common"))
+    rare = counts.join(common, "word", "left_anti").join(weights.where("not common"), "word")
+    weighted = counts.join(common, "word").unionByName(rare)
+    scored = weighted.select("article_id", "word", "cnt", F.round(F.col("cnt") * F.col("weight"), 6).alias("score"))
     ranked = top_k_per_group(scored, ["article_id"], [F.desc("score"), F.asc("word")], k)
     return ranked.select("article_id", "rank", "word", "cnt", "score")

@@ -138,8 +138,7 @@ def _word_counts_by_article(spark: SparkSession, table_dir: str, path: str) -> D
     """``article_id, word, cnt``, stored at ``path``; rows with one id are one article, repeated rows count once."""
     articles = read_table(spark, table_dir, "articles").select("article_id", "text").distinct()
     tokens = ops.article_tokens(articles, read_table(spark, table_dir, "stop_words"))
-    counts = tokens.select("article_id", F.explode("tokens").alias("word")).groupBy("article_id", "word").agg(F.count(F.lit(1)).alias("cnt"))
-    return materialize(spark, counts, path)
+    return materialize(spark, ops.article_word_counts(tokens), path)
 
 
 def article_keywords(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -83,6 +83,33 @@ def test_keywords_against_python(spark, data_root, which):
     assert got == want
 
 
+@pytest.mark.parametrize("words_per_task, common", [(250_000, 100), (40, 2)])
+def test_keywords_of_an_article_with_many_texts(spark, monkeypatch, words_per_task, common):
+    monkeypatch.setattr(ops, "WORDS_PER_TASK", words_per_task)
+    monkeypatch.setattr(ops, "COMMON", common)
+    texts = [("long", ["all", "long", f"l{i % 7}"]) for i in range(30)] + [(f"a{i}", ["all", "all", f"w{i}", f"h{i % 2}"]) for i in range(8)] + [("none", []), (None, ["all"])]
+    found = ops.article_word_counts(spark.createDataFrame(texts, "article_id string, tokens array<string>"))
+    counts = collections.Counter((a, w) for a, tokens in texts for w in tokens)
+    assert sorted(map(str, found.collect())) == sorted(f"Row(article_id={a!r}, word={w!r}, cnt={n})" for (a, w), n in counts.items())
+
+    held, want = collections.Counter(w for _, w in counts), {}
+    # The texts without an id hold words, but are no article of their own.
+    for a in {a for a, _ in counts}:
+        best = sorted((-round(n * math.log(9 / held[w]), 6), w, n) for (b, w), n in counts.items() if a == b)[:10]
+        want |= {(a, i): (w, n, pytest.approx(-score, abs=2e-6)) for i, (score, w, n) in enumerate(best, 1)}
+    assert {(r.article_id, r["rank"]): (r.word, r.cnt, r.score) for r in ops.article_keywords(found).collect()} == want
+
+
+def test_keywords_shuffle_only_rows_with_rare_words(spark):
+    words = [(f"a{i}", w, 1) for i in range(300) for w in ("all", f"w{i % 3}", f"rare{i}")]
+    counts = spark.createDataFrame(words, "article_id string, word string, cnt long")
+    found = ops.article_keywords(counts)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Rows with a common word meet its weight in a broadcast join, and the others leave those rows out first.
+    assert plan.count("Join Inner, (word#") == 2 and "Join LeftAnti, (word#" in plan and plan.count("rightHint=(strategy=broadcast)") >= 2
+    assert found.where("rank = 1 and word like 'rare%'").count() == 300
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_searches_against_python(spark, data_root, which):
     table_dir = f"{data_root}/{which}"
